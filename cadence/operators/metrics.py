@@ -129,3 +129,44 @@ def issue_rule_overlap(spans: DataFrame) -> DataFrame:
         F.count_distinct("config_id").alias("rules"),
         F.count(F.lit(1)).alias("spans"),
         F.max("days").cast("int").alias("max_days"))
+
+
+def fetch_day(ts_col: str = "fetched_at"):
+    """UTC calendar day of an instant, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts_col)) / 86_400_000_000).cast("int"))
+
+
+def daily_cumulative(spans_with_arrival, first_day, last_day) -> DataFrame:
+    """Metric records for every day from ``first_day`` to ``last_day``, each
+    over the spans of issue rows landed by the end of that day (UTC).
+
+    Spans are aggregated once per (rule, landing day) and the days are then
+    accumulated with a running window per rule, so the issue table is read
+    once for the whole range rather than once per day."""
+    from pyspark.sql import Window
+    s = (spans_with_arrival.withColumn("landed", fetch_day())
+         .where(F.col("landed") <= F.lit(last_day))
+         .withColumn("bucket", F.greatest(F.col("landed"), F.lit(first_day))))
+    part = s.groupBy("art_id", "config_id", "bucket").agg(
+        F.min("days").alias("mn"), F.max("days").alias("mx"),
+        F.sum("days").alias("sm"), F.count(F.lit(1)).alias("ct"),
+        F.min(F.struct("days", "arrival")).alias("lo"),
+        F.min(F.struct((-F.col("days")).alias("neg"), "arrival")).alias("hi"),
+        F.collect_list("arrival").alias("keys"))
+    grid = (part.groupBy("art_id", "config_id").agg(F.min("bucket").alias("b0"))
+            .select("art_id", "config_id",
+                    F.explode(F.sequence("b0", F.lit(last_day))).alias("snapshot_date")))
+    g = grid.join(part.withColumnRenamed("bucket", "snapshot_date"),
+                  ["art_id", "config_id", "snapshot_date"], "left")
+    w = (Window.partitionBy("art_id", "config_id").orderBy("snapshot_date")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    keys = F.transform(F.array_sort(F.flatten(F.collect_list("keys").over(w))),
+                       lambda a: a["issue_key"])
+    return g.select(
+        "art_id", "config_id", "snapshot_date",
+        F.min("mn").over(w).cast("int").alias("minimum"),
+        F.max("mx").over(w).cast("int").alias("maximum"),
+        (F.sum("sm").over(w) / F.sum("ct").over(w)).cast("long").cast("int").alias("average"),
+        F.min("lo").over(w)["arrival"]["issue_key"].alias("min_issue_key"),
+        F.min("hi").over(w)["arrival"]["issue_key"].alias("max_issue_key"),
+        keys.alias("issues"))

@@ -38,10 +38,12 @@ class RuleSet:
     texts: RT.CompiledTexts
 
 
-def prepare_rules(resolved: DataFrame, issues: DataFrame) -> RuleSet:
-    """Check every rule text against the issue columns and number them; rules
-    with a text that cannot run are left out."""
-    texts = RT.compile_texts(resolved, issues)
+def prepare_rules(resolved: DataFrame, issues: DataFrame,
+                  text_scope: DataFrame | None = None) -> RuleSet:
+    """Check every rule text against the issue columns (or the narrower
+    ``text_scope``) and number them; rules with a text that cannot run are
+    left out."""
+    texts = RT.compile_texts(resolved, issues if text_scope is None else text_scope)
     rules = (resolved.where(RT.texts_valid(resolved, texts))
              .withColumn("and_idx", RT.text_index(F.col("and_filter"), texts.and_texts))
              .withColumn("or_idx", RT.text_index(F.col("or_filter"), texts.or_texts))
@@ -62,6 +64,10 @@ def scoped_pairs(issues: DataFrame, ruleset: RuleSet) -> DataFrame:
     or_filter``, where a null result counts as false. Repeated issue rows give
     repeated pairs; an issue passing both branches of a rule appears once."""
     texts = ruleset.texts
+    # Each milestone text is parsed once per issue row, before the join, so
+    # the pairs only look values up and no parse is repeated by pushdown.
+    issues = issues.withColumn(
+        "parsed", F.transform_values("fields", lambda _k, v: M.parse_milestone(v)))
     rules = broadcast_if_small(ruleset.rules)
     main = issues.join(rules, _project_match()).where(_and_ok(texts))
     if not texts.or_texts:
@@ -88,8 +94,8 @@ def with_outcomes(pairs: DataFrame, min_days: int = 5) -> DataFrame:
     start_raw = F.try_element_at(F.col("fields"), F.col("start_field_key"))
     end_raw = F.try_element_at(F.col("fields"), F.col("end_field_key"))
     out = (pairs.withColumn("start_raw", start_raw).withColumn("end_raw", end_raw)
-           .withColumn("start_ts", M.parse_milestone(F.col("start_raw")))
-           .withColumn("end_ts", M.parse_milestone(F.col("end_raw"))))
+           .withColumn("start_ts", F.try_element_at(F.col("parsed"), F.col("start_field_key")))
+           .withColumn("end_ts", F.try_element_at(F.col("parsed"), F.col("end_field_key"))))
     d = M.elapsed(F.col("start_ts"), F.col("end_ts"))
     limit = F.make_dt_interval(F.lit(min_days))
     outcome = (

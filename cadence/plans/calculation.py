@@ -113,3 +113,50 @@ def malformed_milestones(spark: SparkSession, root: str) -> DataFrame:
                             F.explode("fields").alias("field_key", "raw"))
     return (entries.withColumn("reason", M.milestone_reason(F.col("raw")))
             .where(F.col("reason").isNotNull()))
+
+
+def invalid_rule_text(spark: SparkSession, root: str) -> DataFrame:
+    """Rules whose filter or sort text cannot run against the issue table."""
+    from functools import reduce
+    from cadence.functions import rule_text as RT
+    t = Tables(spark, root)
+    rules = t.rules
+    texts = RT.compile_texts(rules, t.issues)
+    parts = []
+    for kind in RT.TEXT_COLUMNS:
+        bad = sorted(text for k, text in texts.invalid if k == kind)
+        parts.append(rules.where(RT.present(F.col(kind)) & F.col(kind).isin(bad))
+                     .select("config_id", F.lit(kind).alias("column_name"),
+                             F.col(kind).alias("text")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def silent_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Rules that produce no metric row, with the first reason that applies:
+    no_train, no_field, bad_text, no_issues or no_span."""
+    from cadence.functions import rule_text as RT
+    t = Tables(spark, root)
+    issues = t.issues
+    rules = t.rules
+    trains = t.trains.select("art_id", F.lit(True).alias("has_train"))
+    field_ids = t.fields.select("field_id")
+    start_ok = field_ids.select(F.col("field_id").alias("start_field_id"),
+                                F.lit(True).alias("has_start"))
+    end_ok = field_ids.select(F.col("field_id").alias("end_field_id"),
+                              F.lit(True).alias("has_end"))
+    ruleset = _ruleset(t, issues)
+    texts = RT.compile_texts(rules, issues)
+    funnel = spans.rule_funnel(
+        spans.with_outcomes(spans.scoped_pairs(issues, ruleset), MIN_DAYS), ruleset)
+    checked = (rules.join(F.broadcast(trains), "art_id", "left")
+               .join(F.broadcast(start_ok), "start_field_id", "left")
+               .join(F.broadcast(end_ok), "end_field_id", "left")
+               .withColumn("text_ok", RT.texts_valid(rules, texts))
+               .join(funnel, "config_id", "left"))
+    reason = (F.when(F.col("has_train").isNull(), "no_train")
+              .when(F.col("has_start").isNull() | F.col("has_end").isNull(), "no_field")
+              .when(~F.col("text_ok"), "bad_text")
+              .when(F.coalesce(F.col("in_scope"), F.lit(0)) == 0, "no_issues")
+              .when(F.coalesce(F.col("qualifying"), F.lit(0)) == 0, "no_span"))
+    return (checked.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("config_id", "art_id", "reason"))
