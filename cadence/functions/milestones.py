@@ -27,35 +27,33 @@ REASON_INVALID_DATE = "invalid_date"
 REASON_BAD_FORM = "bad_form"
 
 
-def _parts(raw: Column) -> Column:
-    """The seven numeric parts of a well-formed value, or an empty match."""
-    return F.split(F.regexp_extract(raw, MILESTONE_FORM, 1), r"[-T:.]")
-
-
-def _timestamp_of_parts(parts: Column) -> Column:
-    seconds = F.concat_ws(".", parts[5], parts[6]).cast("decimal(8,6)")
-    ts = F.try_make_timestamp_ntz(
-        parts[0].cast("int"), parts[1].cast("int"), parts[2].cast("int"),
-        parts[3].cast("int"), parts[4].cast("int"), seconds)
-    # make_timestamp rolls second 60 into the next minute; a real clock
-    # reading never has it, and years start at 1.
-    real = (parts[5].cast("int") < 60) & (parts[0].cast("int") >= 1)
-    return F.when(real, ts)
+def _timestamp_of(raw: Column) -> Column:
+    """Wall-clock time of a well-formed value; null when it names no real
+    date-time (Feb 30, hour 24, second 60, year 0)."""
+    text = F.regexp_extract(raw, MILESTONE_FORM, 1)
+    day = F.try_to_date(F.substring_index(text, "T", 1), "y-M-d")
+    clock = F.substring_index(text, "T", -1)
+    hour = F.substring_index(clock, ":", 1).cast("int")
+    minute = F.substring_index(F.substring_index(clock, ":", 2), ":", -1).cast("int")
+    second = F.substring_index(clock, ":", -1).cast("decimal(8,6)")
+    real = (text != "") & (hour < 24) & (minute < 60) & (second < 60) & (
+        F.year(day) >= 1)
+    return F.when(real, day.cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), hour, minute, second))
 
 
 def parse_milestone(raw: Column) -> Column:
     """Wall-clock ``timestamp_ntz`` of a milestone text, null when malformed."""
-    return F.when(raw.rlike(MILESTONE_FORM), _timestamp_of_parts(_parts(raw)))
+    return _timestamp_of(raw)
 
 
 def milestone_reason(raw: Column) -> Column:
     """Why a milestone value does not parse; null when it parses."""
-    well_formed = raw.rlike(MILESTONE_FORM)
     return (
         F.when(raw.isNull(), F.lit(REASON_NULL))
         .when(raw.rlike(r"^\s*$"), F.lit(REASON_EMPTY))
-        .when(~well_formed, F.lit(REASON_BAD_FORM))
-        .when(_timestamp_of_parts(_parts(raw)).isNull(), F.lit(REASON_INVALID_DATE))
+        .when(~raw.rlike(MILESTONE_FORM), F.lit(REASON_BAD_FORM))
+        .when(_timestamp_of(raw).isNull(), F.lit(REASON_INVALID_DATE))
     )
 
 

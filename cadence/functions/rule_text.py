@@ -106,3 +106,9 @@ def choose(index: Column, texts: list[str], default: Column) -> Column:
     for i, t in reversed(list(enumerate(texts, start=1))):
         out = F.when(index == F.lit(i), F.expr(t)).otherwise(out)
     return out
+
+
+def referenced_columns(issues: DataFrame, text: str) -> list[str]:
+    """Issue columns a sort text reads: those without which it no longer
+    analyses (analysis only, no job runs)."""
+    return [c for c in issues.columns if not order_is_valid(issues.drop(c), text)]

@@ -20,6 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.functions import rule_text as RT
 from cadence.operators.spans import RuleSet
 
 DEFAULT_TIES = ("source_ordinal", "issue_key")
@@ -33,6 +34,15 @@ def with_arrival(spans: DataFrame, ruleset: RuleSet,
     """Add ``arrival``: a struct whose ascending order is each rule's arrival
     order (its ``order_by`` text if set, then ``ties``)."""
     spark = spans.sparkSession
+    if ruleset.texts.order_texts:
+        # Several sorts read the spans; write the narrow span rows once to
+        # the shared checkpoint folder instead of re-running the scan and
+        # join for each sort.
+        keep = {"art_id", "config_id", "days", "order_idx", "start_ts", "end_ts",
+                "fetched_at", *ties}
+        for text in ruleset.texts.order_texts:
+            keep.update(RT.referenced_columns(spans, text))
+        spans = spans.select(*[c for c in spans.columns if c in keep]).checkpoint()
     plain = spans.where(F.col("order_idx").isNull()).withColumn(
         "arrival_rank", F.lit(None).cast("long"))
     parts = [plain]

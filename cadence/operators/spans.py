@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions import milestones as M
 from cadence.functions import rule_text as RT
-from cadence.session import broadcast_if_small
+from cadence.session import broadcast_if_small, spread
 
 OUTCOME_MISSING = "missing"
 OUTCOME_MALFORMED = "malformed"
@@ -66,7 +66,7 @@ def scoped_pairs(issues: DataFrame, ruleset: RuleSet) -> DataFrame:
     texts = ruleset.texts
     # Each milestone text is parsed once per issue row, before the join, so
     # the pairs only look values up and no parse is repeated by pushdown.
-    issues = issues.withColumn(
+    issues = spread(issues).withColumn(
         "parsed", F.transform_values("fields", lambda _k, v: M.parse_milestone(v)))
     rules = broadcast_if_small(ruleset.rules)
     main = issues.join(rules, _project_match()).where(_and_ok(texts))
