@@ -67,26 +67,28 @@ def append_snapshot(store: HistoryStore, legacy: DataFrame, metrics: DataFrame,
 
     ``on_conflict="error"``: a record whose (train, rule) already has a row
     that day, or occurs twice in the batch, fails the job before anything is
-    written. ``"skip"``: such records are left out and the rest appended.
-    Returns the appended rows."""
-    day = snapshot_date or dt.date.today()
-    batch = history_rows(metrics, day)
-    day_rows = store.read_day(day)
-    if on_conflict == "error":
-        found = conflicts(batch, day_rows).count() + _repeated(batch).count()
-        if found:
-            raise SnapshotConflict(f"{found} records collide with snapshots of {day}")
-    elif on_conflict == "skip":
-        taken = day_rows.where(F.col("config_id").isNotNull()).select("art_id", "config_id")
-        batch = batch.join(taken, ["art_id", "config_id"], "left_anti")
-    else:
+    written to the history. ``"skip"``: such records are left out and the
+    rest appended. Returns the appended rows."""
+    if on_conflict not in ("error", "skip"):
         raise ValueError(on_conflict)
-    start = greatest_id(store.read(), legacy)
-    saved = store.save_batch(with_ids(batch, start))
-    if saved.isEmpty():
+    day = snapshot_date or dt.date.today()
+    staged, batch = store.stage(history_rows(metrics, day))
+    try:
+        day_rows = store.read_day(day)
+        if on_conflict == "error":
+            found = conflicts(batch, day_rows).count() + _repeated(batch).count()
+            if found:
+                raise SnapshotConflict(f"{found} records collide with snapshots of {day}")
+        else:
+            taken = day_rows.where(F.col("config_id").isNotNull()).select("art_id", "config_id")
+            batch = batch.join(taken, ["art_id", "config_id"], "left_anti")
+        start = greatest_id(store.read(), legacy)
+        saved = store.save_batch(with_ids(batch, start))
+        if not saved.isEmpty():
+            store.replace_day(day, day_rows.unionByName(saved))
         return saved
-    store.replace_day(day, day_rows.unionByName(saved))
-    return saved
+    finally:
+        store.unstage(staged)
 
 
 def upsert_snapshot(store: HistoryStore, legacy: DataFrame, metrics: DataFrame,
@@ -95,10 +97,9 @@ def upsert_snapshot(store: HistoryStore, legacy: DataFrame, metrics: DataFrame,
     are replaced, others stay with their ids. Returns the day after the
     merge."""
     day = snapshot_date or dt.date.today()
-    batch = history_rows(metrics, day)
     day_rows = store.read_day(day)
     start = greatest_id(store.read(), legacy)
-    saved = store.save_batch(with_ids(batch, start))
+    saved = store.save_batch(with_ids(history_rows(metrics, day), start))
     kept = day_rows.join(saved.select("art_id", "config_id"), ["art_id", "config_id"], "left_anti")
     return store.replace_day(day, kept.unionByName(saved))
 

@@ -2,7 +2,7 @@
 
 Layout under ``location``::
 
-    base/snapshot_date=YYYY-MM-DD/...      history imported in one write
+    base/...                               history imported in one write
     days/snapshot_date=YYYY-MM-DD/v=NNNNNNNN/...   full content of a changed day
     batches/<id>/...                        the rows each run appended
 
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence import schemas
-from cadence.session import list_dirs, path_exists, rename
+from cadence.session import list_dirs, path_exists, remove_own, rename
 
 COLUMNS = [f.name for f in schemas.HISTORY.fields]
 
@@ -90,13 +90,27 @@ class HistoryStore:
 
     # -- writing ------------------------------------------------------------
     def import_history(self, history: DataFrame) -> None:
-        """Load existing history as the store's base, in one write."""
+        """Load existing history as the store's base, in one write. The base
+        is range-partitioned and sorted by date rather than split into one
+        folder per day: a day holds one small record per rule, and the
+        files' date statistics already let a day's read skip the rest."""
         if path_exists(self.spark, self._base):
             raise RuntimeError(f"{self._base} already holds history")
         staging = self._staging()
-        history.select(*COLUMNS).write.partitionBy("snapshot_date").parquet(staging)
+        (history.select(*COLUMNS).repartitionByRange("snapshot_date")
+         .sortWithinPartitions("snapshot_date", "efficiency_id").write.parquet(staging))
         rename(self.spark, staging, self._base)
 
+    def stage(self, rows: DataFrame) -> tuple[str, DataFrame]:
+        """Compute ``rows`` once into a staging folder; returns the folder
+        (to drop with ``unstage``) and the rows read back from it."""
+        path = self._staging()
+        rows.write.parquet(path)
+        return path, self.spark.read.parquet(path)
+
+    def unstage(self, path: str) -> None:
+        remove_own(self.spark, path)
+
     def save_batch(self, rows: DataFrame) -> DataFrame:
         """Write rows about to be appended to their own folder and return
         them read back, so later steps see fixed values."""
