@@ -11,6 +11,8 @@ it holds are bounded by it.
 
 from __future__ import annotations
 
+import contextlib
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.errors import PySparkException
@@ -30,13 +32,27 @@ def _is_set(text: str | None) -> bool:
     return text is not None and text.strip() != ""
 
 
+@contextlib.contextmanager
+def _quiet_analysis():
+    """Rejected texts are expected here; keep their analysis errors out of
+    the error log."""
+    log = logging.getLogger("SQLQueryContextLogger")
+    level = log.level
+    log.setLevel(logging.CRITICAL)
+    try:
+        yield
+    finally:
+        log.setLevel(level)
+
+
 def filter_is_valid(issues: DataFrame, text: str) -> bool:
     """True when ``text`` is a boolean row predicate over the issue columns."""
     try:
-        probe = issues.select(F.expr(text).alias("p"))
-        if not isinstance(probe.schema["p"].dataType, T.BooleanType):
-            return False
-        issues.where(F.expr(text)).schema  # rejects aggregates and windows
+        with _quiet_analysis():
+            probe = issues.select(F.expr(text).alias("p"))
+            if not isinstance(probe.schema["p"].dataType, T.BooleanType):
+                return False
+            issues.where(F.expr(text)).schema  # rejects aggregates and windows
         return True
     except (PySparkException, Exception):
         return False
@@ -45,8 +61,9 @@ def filter_is_valid(issues: DataFrame, text: str) -> bool:
 def order_is_valid(issues: DataFrame, text: str) -> bool:
     """True when ``text`` is a sort list over the issue columns."""
     try:
-        probe = issues.select(F.expr(f"row_number() OVER (ORDER BY {text})"))
-        return len(probe.schema.fields) == 1
+        with _quiet_analysis():
+            probe = issues.select(F.expr(f"row_number() OVER (ORDER BY {text})"))
+            return len(probe.schema.fields) == 1
     except (PySparkException, Exception):
         return False
 
