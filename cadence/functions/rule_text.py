@@ -28,10 +28,6 @@ def present(text: Column) -> Column:
     return text.isNotNull() & (F.trim(text) != "")
 
 
-def _is_set(text: str | None) -> bool:
-    return text is not None and text.strip() != ""
-
-
 @contextlib.contextmanager
 def _quiet_analysis():
     """Rejected texts are expected here; keep their analysis errors out of
