@@ -1,5 +1,5 @@
-import datetime as dt
 import json
+import os
 import tempfile
 
 from cadence.plans import ingest
@@ -56,16 +56,13 @@ def test_paging_ordinals_and_completeness(spark):
 
 
 def test_ingest_writes_partitioned_table(spark, sf001):
+    from cadence.sources.tables import Tables
+    from tests.oracle import spark_rows
     location = tempfile.mkdtemp(prefix="cadence-ingest-")
     written = ingest.ingest_search_pages(spark, sf001, location)
-    direct = P.ingest(B_tables_pages(spark, sf001))
-    assert written.count() == direct.count()
-    assert sorted(written.columns) == sorted(P.ISSUE_COLUMNS)
-
-
-def B_tables_pages(spark, root):
-    from cadence.sources.tables import Tables
-    return Tables(spark, root).pages
+    direct = P.ingest(Tables(spark, sf001).pages)
+    assert spark_rows(written) == spark_rows(direct)
+    assert any(n.startswith("project_key=") for n in os.listdir(f"{location}/issues"))
 
 
 def test_metrics_from_pages_equal_metrics_from_same_rows(spark, sf001):
@@ -84,8 +81,9 @@ def test_metrics_from_pages_equal_metrics_from_same_rows(spark, sf001):
     assert set(per_rule) == set(got)
     for cid, rows in per_rule.items():
         rows.sort(key=lambda r: (r.extract_id, r.source_ordinal, r.issue_key))
-        if any(True for _ in [0]) and got[cid].issues != [r.issue_key for r in rows]:
-            # rules with a sort text order by it first
+        if rows[0].order_idx is None:
+            assert got[cid].issues == [r.issue_key for r in rows]
+        else:
             assert sorted(got[cid].issues) == sorted(r.issue_key for r in rows)
         days = [r.days for r in rows]
         assert (got[cid].minimum, got[cid].maximum, got[cid].average) == (
