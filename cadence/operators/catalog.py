@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.session import broadcast_if_small
+
 RESOLVED_COLUMNS = [
     "art_id", "config_id", "art_name", "config_name", "code", "and_filter",
     "or_filter", "order_by", "start_field_key", "start_field_name",
@@ -38,8 +40,8 @@ def label_history(history: DataFrame, trains: DataFrame, rules: DataFrame) -> Da
     """History rows with their train's and rule's current labels. The train
     comes from the history row itself, not from its rule; both joins are
     inner, so rows with a null or unknown rule or train vanish."""
-    t = F.broadcast(trains.select("art_id", "art_name", "abbreviation"))
-    r = F.broadcast(rules.select("config_id", "config_name", "code"))
+    t = broadcast_if_small(trains.select("art_id", "art_name", "abbreviation"))
+    r = broadcast_if_small(rules.select("config_id", "config_name", "code"))
     return history.join(t, "art_id").join(r, "config_id").select(
         "efficiency_id", "art_id", "art_name", "abbreviation", "config_id",
         "config_name", "code", "minimum", "maximum", "average", "issue_keys",

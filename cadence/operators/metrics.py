@@ -100,6 +100,8 @@ def slowest(spans_with_arrival: DataFrame, k: int = 10) -> DataFrame:
         w.rowsBetween(Window.unboundedPreceding, -1)))
         .where(F.coalesce(F.col("above"), F.lit(0)) < k)
         .groupBy("config_id").agg(F.min("days").alias("cut_days")))
+    # ``cut`` has one row per rule with spans, so it is bounded by the rule
+    # table, which was size-checked before its own broadcast.
     candidates = spans_with_arrival.join(F.broadcast(cut), "config_id").where(
         F.col("days") >= F.col("cut_days"))
     rank_w = Window.partitionBy("config_id").orderBy(F.col("days").desc(), F.col("arrival"))

@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from cadence.session import broadcast_if_small
 
 # Declared limits: (table, first column, [(column, max characters or None)]);
 # None means the column must not be null and has no length limit.
@@ -101,7 +102,7 @@ def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for child, col, parent, pcol in LINKS:
         c = tables[child]
-        parents = F.broadcast(tables[parent].select(F.col(pcol).alias("_parent")).distinct())
+        parents = broadcast_if_small(tables[parent].select(F.col(pcol).alias("_parent")).distinct())
         parts.append(
             c.where(F.col(col).isNotNull())
             .join(parents, F.col(col) == F.col("_parent"), "left_anti")
@@ -140,6 +141,6 @@ def milestone_field_fill(issues: DataFrame, fields: DataFrame, parse) -> DataFra
         F.count(F.when(F.col("raw").isNotNull() & ~F.col("raw").rlike(r"^\s*$"), 1)).alias("non_empty"),
         F.count(parse(F.col("raw"))).alias("parsed"))
     rows = issues.groupBy("project_key").agg(F.count(F.lit(1)).alias("rows_in_project"))
-    return (fill.join(rows, "project_key").join(F.broadcast(names), "field_key", "left")
+    return (fill.join(rows, "project_key").join(broadcast_if_small(names), "field_key", "left")
             .select("project_key", "field_key", "field_name", "entries", "non_empty", "parsed",
                     "rows_in_project"))

@@ -77,7 +77,7 @@ def scoped_pairs(issues: DataFrame, ruleset: RuleSet) -> DataFrame:
         for j, t in enumerate(texts.or_texts, start=1)
     ]
     or_issues = reduce(DataFrame.unionByName, branches)
-    or_rules = F.broadcast(ruleset.rules.where(F.col("or_idx").isNotNull()))
+    or_rules = broadcast_if_small(ruleset.rules.where(F.col("or_idx").isNotNull()))
     taken_by_main = F.coalesce(_project_match() & _and_ok(texts), F.lit(False))
     extra = (or_issues.join(or_rules, F.col("_or_branch") == F.col("or_idx"))
              .where(~taken_by_main).drop("_or_branch"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions import milestones as M
 from cadence.operators import catalog, metrics, spans
+from cadence.session import broadcast_if_small
 from cadence.sources.tables import Tables
 
 MIN_DAYS = 5
@@ -148,9 +149,9 @@ def silent_rules(spark: SparkSession, root: str) -> DataFrame:
     texts = RT.compile_texts(rules, issues)
     funnel = spans.rule_funnel(
         spans.with_outcomes(spans.scoped_pairs(issues, ruleset), MIN_DAYS), ruleset)
-    checked = (rules.join(F.broadcast(trains), "art_id", "left")
-               .join(F.broadcast(start_ok), "start_field_id", "left")
-               .join(F.broadcast(end_ok), "end_field_id", "left")
+    checked = (rules.join(broadcast_if_small(trains), "art_id", "left")
+               .join(broadcast_if_small(start_ok), "start_field_id", "left")
+               .join(broadcast_if_small(end_ok), "end_field_id", "left")
                .withColumn("text_ok", RT.texts_valid(rules, texts))
                .join(funnel, "config_id", "left"))
     reason = (F.when(F.col("has_train").isNull(), "no_train")

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.session import broadcast_if_small
 from cadence.sources.history_store import COLUMNS, HistoryStore
 
 
@@ -45,7 +46,7 @@ def with_ids(rows: DataFrame, start: int, order: tuple[str, ...] = ("config_id",
     numbered = keys.withColumn(
         "efficiency_id",
         (F.lit(start) + F.row_number().over(Window.orderBy(*order))).cast("long"))
-    return rows.join(F.broadcast(numbered), list(order)).select(*COLUMNS)
+    return rows.join(broadcast_if_small(numbered), list(order)).select(*COLUMNS)
 
 
 def conflicts(batch: DataFrame, day_rows: DataFrame) -> DataFrame:
