@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
 from cadence.session import broadcast_if_small
 
 # Declared limits: (table, first column, [(column, max characters or None)]);
