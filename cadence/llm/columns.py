@@ -12,6 +12,9 @@ from cadence.session import fresh_dir
 #: White space between words: the blank and the control characters 9 to 13.
 WORD_GAP = r"[\x20\x09-\x0D]+"
 
+#: Stands for a null id where rows are compared; below every real id.
+NO_ID = -2 ** 63
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` over ``value``, which Spark then evaluates once per row

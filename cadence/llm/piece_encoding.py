@@ -174,10 +174,10 @@ def encode_pieces(df: DataFrame, model_file: str, id_col: str = "doc_id", text_c
     """One row per input row: ``doc_id``, ``ids`` with an end id, and
     ``offsets``, the byte borders of the pieces in the text. A null text is
     empty and gives the end id alone; repeated rows are encoded each."""
-    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("offsets", pa.list_(pa.int64()))])
+    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("offsets", pa.list_(pa.int32()))])
     return texts(df, id_col, text_col).mapInArrow(
         lambda batches: _tables(encoded_texts(batches, model_file), schema, 50),
-        "doc_id long, ids array<int>, offsets array<long>")
+        "doc_id long, ids array<int>, offsets array<int>")
 
 
 def round_trip(df: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

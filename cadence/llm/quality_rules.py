@@ -72,14 +72,16 @@ def repeated_words(words: Column) -> Column:
 
 
 def text_figures(df: DataFrame) -> DataFrame:
-    """Per document of ``texts``: the counts and shares that rules refer to."""
+    """The columns of ``df`` but its ``text``, and the counts and shares of that
+    text that rules refer to."""
+    others = [c for c in df.columns if c != "text"]
     split = df.select(
-        "doc_id", "text",
+        *others, "text",
         F.array_remove(F.split("text", WORD_GAP), "").alias("words"),
         F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"))
     words, lines = F.col("words"), F.col("lines")
     counts = split.select(
-        "doc_id",
+        *others,
         F.size(words).cast("long").alias("n_words"),
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -125,6 +127,13 @@ def judge_quality(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return judged.withColumn("kept", F.size("broken_rules") == 0)
 
 
+def keep_good(df: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The rows of ``df`` whose text breaks no rule, as they are. Rows are
+    filtered where they lie, without a join."""
+    rows = df.select(F.struct("*").alias("row"), F.coalesce(df[text_col], F.lit("")).alias("text"))
+    return text_figures(rows).where(F.size(broken_rules(rules)) == 0).select("row.*")
+
+
 def document_quality(spark: SparkSession, tables_root: str) -> DataFrame:
     """Judge every document; ``base_failed`` marks those that are too short
     or mostly repetition, which no rule table may keep."""

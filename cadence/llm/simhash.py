@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm.columns import documents, stored, texts
+from cadence.llm.columns import NO_ID, documents, stored, texts
 from cadence.llm.components import components
 
 SEED = 42
@@ -111,13 +111,26 @@ def near_duplicates(df: DataFrame, shingle: int = 3, distance: int = 3, id_col:
                     text_col: str = "text") -> DataFrame:
     """Per row ``doc_id``, ``print`` and ``component_id``: the smallest id that
     links of at most ``distance`` bits reach. Null and empty texts share the
-    print zero; rows that share an id each get their own result."""
-    prints = stored(fingerprints(df, shingle, id_col, text_col), "prints")
+    print zero; rows that share an id each get their own result. A null id comes
+    before all others."""
+    prints = stored(fingerprints(df, shingle, id_col, text_col)
+                    .withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID))), "prints")
     # Equal prints are one node, named by their smallest document.
     nodes = prints.groupBy("print").agg(F.min("doc_id").alias("node"))
     roots = components(close_links(nodes, distance))
     classes = nodes.join(roots, "node", "left").select("print", F.coalesce("root", "node").alias("component_id"))
-    return prints.join(classes, "print").select("doc_id", "print", "component_id")
+    return prints.join(classes, "print").select(
+        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "print",
+        F.nullif("component_id", F.lit(NO_ID)).alias("component_id"))
+
+
+def keep_one(df: DataFrame, shingle: int = 3, distance: int = 3, id_col: str = "doc_id",
+             text_col: str = "text") -> DataFrame:
+    """The rows of ``df`` with the smallest id of each group, as they are; of
+    rows that share that id, one."""
+    found = near_duplicates(df, shingle, distance, id_col, text_col)
+    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first")).distinct()
+    return df.join(first, df[id_col].eqNullSafe(F.col("_first")), "left_semi").dropDuplicates([id_col])
 
 
 def document_near_duplicates(spark: SparkSession, tables_root: str) -> DataFrame:
