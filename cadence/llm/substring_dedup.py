@@ -1,17 +1,13 @@
 """Remove long passages that an earlier document already has.
 
-A passage is a window of 50 words. Windows go to buckets by minimiser, many at
-a time as one packed string; in its bucket every window is compared exactly.
-Three steps keep the traffic low: minimisers that only one document has are
-dropped before any text moves, equal strings travel once with their first
-document, and what comes back is the first document of each window.
+A passage is a window of 50 words. Windows that share a minimiser travel as one
+packed string to its bucket, where sorting tells equal windows apart exactly and
+gives each the first document that has it.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,106 +15,42 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm.columns import NO_ID, documents, stored, texts
-from cadence.llm.windows import Minimisers, same_windows
+from cadence.llm.columns import documents
+from cadence.llm.passages import Passage, covered, cut_passages
+from cadence.llm.windows import same_windows
 
 WINDOW = 50
-GRAM = 8
-#: From so many documents on, a minimiser's windows are spread over more buckets.
-HOT = 2_000
-#: Packed strings compared at a time; whole buckets stay together.
-STRINGS = 20_000
 
 
 def _words(text: str) -> list[bytes]:
     return text.encode().split()  # at blanks and control characters 9 to 13
 
 
-def _minimisers(words: list[bytes]) -> Minimisers:
-    if len(words) < WINDOW:
-        return Minimisers(np.empty(0, np.uint64), WINDOW, GRAM)
-    return Minimisers(np.array([*map(xxhash.xxh3_64_intdigest, words)], np.uint64), WINDOW, GRAM)
+WORDS = Passage(WINDOW, 8, _words, lambda ws: np.array([*map(xxhash.xxh3_64_intdigest, ws)], np.uint64), b" ".join)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, len(batch), 1000):
-            part = batch.slice(at, 1000)
-            found = [_minimisers(_words(t.as_py())).buckets() for t in part["text"]]
-            sizes = [*map(len, found)]
-            yield pa.record_batch({
-                "doc_id": np.repeat(part["doc_id"].to_numpy(), sizes), "row": np.repeat(part["row"].to_numpy(), sizes),
-                "bucket": np.concatenate([np.empty(0, np.int64), *found])})
-
-
-def _pack(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[pa.RecordBatch]:
-    """The runs of windows in wanted buckets: where they start, a digest, and
-    if asked for the words themselves."""
-    for batch in batches:
-        for at in range(0, len(batch), 500):
-            out = []
-            part = batch.slice(at, 500)
-            for doc_id, row, text, wanted, hot in zip(*(part[c] for c in ("doc_id", "row", "text", "wanted", "hot"))):
-                if not wanted.is_valid:
-                    continue
-                words = _words(text.as_py())
-                for first, many, bucket in zip(*map(np.ndarray.tolist, _minimisers(words).runs(
-                        wanted.values.to_numpy(), hot.values.to_numpy()))):
-                    packed = b" ".join(words[first:first + many + WINDOW - 1])
-                    out.append((doc_id.as_py(), row.as_py(), first, bucket, xxhash.xxh3_128_digest(packed), packed))
-            columns = list(zip(*out)) or [[]] * 6
-            kinds = pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()
-            made = dict(zip(("doc_id", "row", "first", "bucket", "digest", "packed"), map(pa.array, columns, kinds)))
-            del made["row" if with_text else "packed"], made["first" if with_text else "bucket"]
-            yield pa.record_batch(made)
-
-
-def _first_documents(bucket: np.ndarray, packed: list[bytes], docs: np.ndarray) -> list[list[dict]]:
-    """For each string the runs of windows with one first document."""
+def first_documents(packed: list[bytes], docs: np.ndarray) -> list[list[tuple[int, int, int]]]:
+    """For each string the runs of windows that have one first document."""
     words = [p.split(b" ") for p in packed]
     known: dict[bytes, int] = {}
     units = np.array([known.setdefault(w, len(known)) for ws in words for w in ws])
-    same = same_windows(units, WINDOW)
     sizes = np.array([*map(len, words)])
-    ends = np.cumsum(sizes)
-    of = np.repeat(np.arange(len(words)), sizes - WINDOW + 1)  # the string of each window
-    begin = np.cumsum(sizes - WINDOW + 1) - (sizes - WINDOW + 1)
-    at = np.arange(len(of)) - begin[of] + (ends - sizes)[of]
-    _, which = np.unique(same[at], return_inverse=True)
+    windows = sizes - WINDOW + 1
+    of = np.repeat(np.arange(len(words)), windows)  # the string of each window
+    place = np.arange(len(of)) - (np.cumsum(windows) - windows)[of]
+    same = same_windows(units, WINDOW)[place + (np.cumsum(sizes) - sizes)[of]]
+    _, which = np.unique(same, return_inverse=True)
     first = np.full(which.max() + 1, np.iinfo(np.int64).max)
     np.minimum.at(first, which, docs[of])
     first = first[which]
-    edges = np.append(0, np.flatnonzero(np.diff(first) | np.diff(of)) + 1)
-    out: list[list[dict]] = [[] for _ in packed]
-    for a, b in zip(edges.tolist(), [*edges[1:].tolist(), len(of)]):
-        out[of[a]].append({"a": a - begin[of[a]], "b": b - begin[of[a]] + WINDOW - 1, "doc": first[a]})
+    edges = np.append(0, np.flatnonzero((np.diff(first) != 0) | (np.diff(of) != 0)) + 1)
+    lasts = np.append(edges[1:], len(of)) - 1
+    out: list[list[tuple[int, int, int]]] = [[] for _ in packed]
+    for s, a, b, doc in zip(*(x.tolist() for x in (of[edges], place[edges], place[lasts] + WINDOW, first[edges]))):
+        out[s].append((a, b, doc))
     return out
 
 
-_FOUND = pa.schema([("digest", pa.binary()), ("found", pa.list_(pa.struct(
-    [("a", pa.int64()), ("b", pa.int64()), ("doc", pa.int64())])))])
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by bucket; every bucket is judged as a whole."""
-    def judged(t: pa.Table):
-        runs = _first_documents(t["bucket"].to_numpy(), t["packed"].to_pylist(), t["doc"].to_numpy())
-        return pa.record_batch([t["digest"].combine_chunks(), runs], schema=_FOUND)
-
-    held = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        held = table if held is None else pa.concat_tables([held, table])
-        if len(held) >= STRINGS:
-            bucket = held["bucket"].to_numpy()
-            last = int(np.searchsorted(bucket, bucket[-1]))
-            if last:
-                yield judged(held[:last])
-                held = held[last:]
-    if held is not None and len(held):
-        yield judged(held)
-
-
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, len(batch), 1000):
@@ -126,10 +58,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept, counts = [], []
             for text, spans in zip(part["text"], part["spans"].to_pylist()):
                 words = _words(text.as_py())
-                gone = np.zeros(len(words), bool)
-                for s in spans or ():
-                    gone[s["a"]:s["b"]] = True
-                kept.append(b" ".join(w for w, g in zip(words, gone) if not g) if spans else b" ".join(words))
+                gone = covered(len(words), spans)
+                kept.append(b" ".join([w for w, g in zip(words, gone.tolist()) if not g] if spans else words))
                 counts.append((len(words), int(gone.sum())))
             yield pa.record_batch({
                 "doc_id": part["doc_id"], "n_words": pa.array([c[0] for c in counts], pa.int64()),
@@ -145,29 +75,10 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     never remove each other's words. A null id comes before all others, and a
     null text has no words.
     """
-    docs = texts(df, id_col, text_col).select(
-        F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.xxhash64("text").alias("row"), "text")
-    sketch = stored(docs.mapInArrow(_sketch, "doc_id long, row long, bucket long"), "minimisers")
-    shared = (sketch.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n"))
-              .where("a < b").select("bucket", (F.col("n") >= HOT).alias("hot")))
-    wanted = sketch.join(shared, "bucket").groupBy("doc_id", "row").agg(
-        F.collect_set("bucket").alias("wanted"), F.collect_set(F.when(F.col("hot"), F.col("bucket"))).alias("hot"))
-    # The texts are dealt out once; all three uses below read the same exchange.
-    dealt = docs.repartition("doc_id", "row")
-    chosen = dealt.join(stored(wanted, "wanted"), ["doc_id", "row"], "left")
-    strings = (chosen.mapInArrow(lambda b: _pack(b, True), "doc_id long, bucket long, digest binary, packed binary")
-               .groupBy("bucket", "digest", "packed").agg(F.min("doc_id").alias("doc")))
-    found = (strings.repartition("bucket").sortWithinPartitions("bucket")
-             .mapInArrow(_count, "digest binary, found array<struct<a:long,b:long,doc:long>>"))
-    places = chosen.mapInArrow(lambda b: _pack(b, False), "doc_id long, row long, first long, digest binary")
-    spans = (places.join(found, "digest")
-             .select("doc_id", "row", F.transform(
-                 F.filter("found", lambda s: s["doc"] < F.col("doc_id")),
-                 lambda s: F.struct((s["a"] + F.col("first")).alias("a"), (s["b"] + F.col("first")).alias("b"))).alias("s"))
-             .where(F.size("s") > 0).groupBy("doc_id", "row").agg(F.flatten(F.collect_set("s")).alias("spans")))
-    return (dealt.join(spans, ["doc_id", "row"], "left")
-            .mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept binary")
-            .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))))
+    return cut_passages(
+        df, WORDS, shared=F.min("doc_id") < F.max("doc_id"), about=F.min("doc_id"), judge=first_documents,
+        applies=F.col("s.about") < F.col("doc_id"), cut=_cut,
+        result="doc_id long, n_words long, n_removed long, kept binary", id_col=id_col, text_col=text_col)
 
 
 def document_repeats(spark: SparkSession, tables_root: str) -> DataFrame:

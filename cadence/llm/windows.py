@@ -52,15 +52,19 @@ class Minimisers:
 
     def __init__(self, units: np.ndarray, window: int, gram: int):
         if len(units) < window:
-            self.least = self.most = np.empty(0, np.int64)
+            self.least, self.grams = np.empty(0, np.int64), np.empty(0, np.int64)
             return
-        grams = gram_hashes(units, gram)
-        self.least = sliding(np.minimum, grams, window - gram + 1).view(np.int64)
-        self._most = grams, window - gram + 1
-
-    def buckets(self) -> np.ndarray:
-        """Each minimiser once."""
-        return np.unique(self.least)
+        self.grams, self.width = gram_hashes(units, gram), window - gram + 1
+        self.least = sliding(np.minimum, self.grams, self.width).view(np.int64)
+
+    def buckets(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each minimiser once, and how often its gram occurs."""
+        found = np.unique(self.least)
+        if not len(found):
+            return found, found
+        grams = self.grams.view(np.int64)
+        at = np.minimum(np.searchsorted(found, grams), len(found) - 1)
+        return found, np.bincount(at[found[at] == grams], minlength=len(found))
 
     def runs(self, wanted: np.ndarray, hot: np.ndarray) -> Runs:
         """Runs whose minimiser is in ``wanted``. Windows under a minimiser in
@@ -70,7 +74,7 @@ class Minimisers:
             return Runs(*[np.empty(0, np.int64)] * 3)
         bucket, keep = self.least, np.isin(self.least, wanted)
         if len(hot):
-            most = sliding(np.maximum, *self._most)
+            most = sliding(np.maximum, self.grams, self.width)
             finer = ((bucket.view(np.uint64) ^ most) * _MIX).view(np.int64)
             bucket = np.where(np.isin(bucket, hot), finer, bucket)
         edges = np.flatnonzero(np.diff(bucket)) + 1

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from cadence.llm import passages
 from cadence.llm import substring_dedup as D
 from cadence.llm.windows import same_windows
 
@@ -37,8 +38,8 @@ def test_windows_are_told_apart_exactly():
 
 @pytest.mark.parametrize("hot", [2_000, 1])
 def test_removed_words_equal_all_windows(spark, monkeypatch, hot):
-    monkeypatch.setattr(D, "HOT", hot)
-    monkeypatch.setattr(D, "STRINGS", 20)
+    monkeypatch.setattr(passages, "HOT", hot)
+    monkeypatch.setattr(passages, "CHUNK", 5_000)
     w = [f"w{i}" for i in range(700)]  # made-up words
     rows = [(5, " ".join(w[:120])), (2, " ".join(w[30:90])), (9, "x y\n" + "\t".join(w[:120])), (9, " ".join(w[:60])),
             (1, None), (0, ""), (7, " ".join(w[:49])), (8, "For " * 900), (10, "For " * 60 + " ".join(w[60:300])),
