@@ -23,7 +23,7 @@ from cadence.llm.windows import Minimisers
 #: From so many occurrences on, a minimiser's windows are spread over more buckets.
 HOT = 2_000
 #: Bytes of packed strings judged at a time; whole buckets stay together.
-CHUNK = 4_000_000
+CHUNK = 500_000
 
 
 class Passage(NamedTuple):

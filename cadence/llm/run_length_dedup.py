@@ -35,7 +35,7 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     key, padded = np.zeros(n, np.int64), np.append(text, np.zeros(7, text.dtype)).astype(np.int64)
     for i in range(7):
         key = key << 8 | np.where(until >= i, padded[i:i + n], 0)
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     new = np.append(True, np.diff(key[order]) != 0)
     first = np.maximum.accumulate(np.where(new, np.arange(n), 0))
     rank = np.empty(n, np.int64)
@@ -46,10 +46,11 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     while len(open_):
         at = order[open_]
         after = np.where(until[at] >= step, rank[np.minimum(at + step, n - 1)], at - n)
-        by = np.lexsort((after, rank[at]))
-        at, after, group = at[by], after[by], rank[at][by]
+        pair = rank[at] * (2 * n) + after + n  # one number to sort by both
+        by = np.argsort(pair)
+        at, pair = at[by], pair[by]
         order[open_] = at
-        new = np.append(True, (np.diff(group) != 0) | (np.diff(after) != 0))
+        new = np.append(True, np.diff(pair) != 0)
         rank[at] = open_[np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]
         open_ = open_[~(new & np.append(new[1:], True))]
         step *= 2
