@@ -73,19 +73,17 @@ def tokenize(column: pa.Array) -> Tokens:
 
 
 class Vocabulary(NamedTuple):
-    """Held words by rising hash: corpus count and rank by count."""
+    """Held words by rising hash, and their ranks by corpus count."""
 
     hashes: np.ndarray
-    counts: np.ndarray
     ranks: np.ndarray
 
-    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count and rank, -1 and a rank past all others for words not held."""
+    def look_up(self, hashes: np.ndarray) -> np.ndarray:
+        """Ranks; the number of held words for those that are not."""
         if not len(self.hashes):
-            return np.full(len(hashes), -1), np.full(len(hashes), 1 << 40)
+            return np.zeros(len(hashes), np.int32)
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        held = self.hashes[at] == hashes
-        return np.where(held, self.counts[at], -1), np.where(held, self.ranks[at], 1 << 40)
+        return np.where(self.hashes[at] == hashes, self.ranks[at], len(self.hashes)).astype(np.int32)
 
 
 def _parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
@@ -93,6 +91,11 @@ def _parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Re
         yield from (batch.slice(at, rows) for at in range(0, len(batch), rows))
 
 
+def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a list column in a row, and the borders of the lists."""
+    return column.flatten().to_numpy(), column.offsets.to_numpy() - column.offsets[0].as_py()
+
+
 def _pairs(sums: dict[int, int], names: list[str]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(sums.keys(), pa.int64()), pa.array(sums.values(), pa.int64())], names)
 
@@ -113,20 +116,37 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _company(docs: DataFrame, vocabulary) -> np.ndarray:
+def code_texts(docs: DataFrame, vocabulary) -> DataFrame:
+    """``docs`` with ``ranks``, the token at every place, and ``missing``, the
+    hashes of the tokens that are not held, instead of the text."""
+    def run(batches):
+        for part in _parts(batches, 1000):
+            t = tokenize(part["text"])
+            ranks = vocabulary.value.look_up(t.hashes)[t.at]
+            gaps = np.flatnonzero(ranks == len(vocabulary.value.hashes))
+            yield pa.record_batch({
+                "doc_id": part["doc_id"], "held_out": part["held_out"],
+                "ranks": pa.ListArray.from_arrays(pa.array(t.borders, pa.int32()), pa.array(ranks)),
+                "missing": pa.ListArray.from_arrays(pa.array(np.searchsorted(gaps, t.borders), pa.int32()),
+                                                    pa.array(t.hashes[t.at[gaps]].view(np.int64)))})
+
+    return docs.select("doc_id", "held_out", "text").mapInArrow(
+        run, "doc_id long, held_out boolean, ranks array<int>, missing array<long>")
+
+
+def _company(coded: DataFrame) -> np.ndarray:
     """How often each classed word follows, and precedes, the commonest words."""
     def run(batches):
         sums = np.zeros(CLASSED_WORDS * 2 * COMPANY, np.int64)
-        for part in _parts(batches):
-            t = tokenize(part["text"])
-            rank = vocabulary.value.look_up(t.hashes)[1][t.at]
+        for part in _parts(batches, 2000):
+            rank, _ = _lists(part["ranks"])
             for a, b, side in ((rank[1:], rank[:-1], 0), (rank[:-1], rank[1:], 1)):
                 keep = (a < CLASSED_WORDS) & (b < COMPANY)
                 sums += np.bincount(a[keep] * 2 * COMPANY + b[keep] + side * COMPANY, minlength=len(sums))
         cell = np.flatnonzero(sums)
         yield pa.record_batch([cell, sums[cell]], ["cell", "n"])
 
-    found = docs.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    found = coded.select("ranks").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(CLASSED_WORDS * 2 * COMPANY)
     out[found["cell"].to_numpy()] = found["n"].to_numpy()
     return out.reshape(CLASSED_WORDS, -1)
@@ -150,7 +170,7 @@ def word_classes(company: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 class Model(NamedTuple):
     """Class of each rank, log10 share of each classed word in its class, log10
-    of the rare words' total, and the weights of the features."""
+    of the rare words' total, and the weights of the hashed features."""
 
     classes: np.ndarray
     within: np.ndarray
@@ -168,16 +188,19 @@ class Model(NamedTuple):
                 back[np.minimum(starts + j, len(of) - 1)[starts + j < len(of)]] = CLASSES
         word[starts] = CLASSED_WORDS + 1
         keys = np.stack([word * 4, (one * 64 + two) * 4 + 1, (two * 64 + three) * 4 + 2]).astype(np.uint64)
-        return of, (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - 14)).astype(np.int64) % FEATURES
+        return of, ((keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(FEATURES)).astype(np.int16)
 
     def class_shares(self, features: np.ndarray) -> np.ndarray:
         """The softmax over classes at each place."""
-        x = self.weights[features].sum(0) + self.weights[-1]
-        x = np.exp(x - x.max(1, keepdims=True))
-        return x / x.sum(1, keepdims=True)
+        x = self.weights[features[0]] + self.weights[-1]
+        for f in features[1:]:
+            x += self.weights[f]
+        np.exp(x, out=x)  # a few steps of bounded size leave the sums small
+        x /= x.sum(1, keepdims=True)
+        return x
 
 
-def _gradient(docs: DataFrame, vocabulary, model) -> tuple[np.ndarray, np.ndarray]:
+def _gradient(coded: DataFrame, model) -> tuple[np.ndarray, np.ndarray]:
     """Per feature and class, how much more often the class comes than the
     model says; per feature, how often it is seen. Summed over all tasks."""
     blocks = 16
@@ -186,8 +209,8 @@ def _gradient(docs: DataFrame, vocabulary, model) -> tuple[np.ndarray, np.ndarra
     def run(batches):
         sums = np.zeros((FEATURES, CLASSES + 1), np.float32)
         for part in _parts(batches, 100):
-            t = tokenize(part["text"])
-            of, features = model.value.features(vocabulary.value.look_up(t.hashes)[1][t.at], t.borders[:-1])
+            rank, borders = _lists(part["ranks"])
+            of, features = model.value.features(rank, borders[:-1])
             miss = np.ones((len(of), CLASSES + 1), np.float32)
             miss[:, :-1] = -model.value.class_shares(features)
             miss[np.arange(len(of)), of] += 1
@@ -207,7 +230,7 @@ def _gradient(docs: DataFrame, vocabulary, model) -> tuple[np.ndarray, np.ndarra
             [x.tobytes() for x in total.values()], pa.binary())], ["block", "sums"])
 
     kind = "block int, sums binary"
-    rows = docs.mapInArrow(run, kind).repartition("block").mapInArrow(add, kind).collect()
+    rows = coded.select("ranks").mapInArrow(run, kind).repartition("block").mapInArrow(add, kind).collect()
     sums = np.zeros((blocks, size, CLASSES + 1))
     for r in rows:
         sums[r.block] += np.frombuffer(r.sums).reshape(size, -1)
@@ -215,10 +238,10 @@ def _gradient(docs: DataFrame, vocabulary, model) -> tuple[np.ndarray, np.ndarra
     return sums[:, :-1], sums[:, -1:]
 
 
-def train(docs: DataFrame, vocabulary, counts: np.ndarray, rare: int) -> Model:
-    """Fit the model on all texts of ``docs``. ``counts`` are those of the
+def train(coded: DataFrame, counts: np.ndarray, rare: int) -> Model:
+    """Fit the model on all texts of ``coded``. ``counts`` are those of the
     classed words by rank, ``rare`` is the total of all others."""
-    classes = word_classes(_company(docs, vocabulary), counts) if len(counts) else np.full(CLASSED_WORDS, CLASSES - 1)
+    classes = word_classes(_company(coded), counts) if len(counts) else np.full(CLASSED_WORDS, CLASSES - 1)
     sizes = np.bincount(classes[:len(counts)], counts, CLASSES)
     within = np.log10(counts / sizes[classes[:len(counts)]])
     sizes[-1] += rare
@@ -227,8 +250,8 @@ def train(docs: DataFrame, vocabulary, counts: np.ndarray, rare: int) -> Model:
     model = Model(classes, within, 0.0, weights)
     share = np.exp(weights[-1])
     for _ in range(ROUNDS):
-        sent = docs.sparkSession.sparkContext.broadcast(model)
-        more, seen = _gradient(docs, vocabulary, sent)
+        sent = coded.sparkSession.sparkContext.broadcast(model)
+        more, seen = _gradient(coded, sent)
         # Scaled by what the class would get, a step is the log of the ratio
         # of seen to expected; features share it as they act together.
         step = np.log1p(np.maximum(more / (seen * share + 5), -0.98)) / 2
@@ -253,40 +276,40 @@ def score_texts(df: DataFrame, held_out: str, id_col: str = "doc_id", text_col:
     top = counted.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toArrow()
     word, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(word)
-    vocabulary = spark.sparkContext.broadcast(Vocabulary(word[order], n[order], order))
+    coded = stored(code_texts(docs, spark.sparkContext.broadcast(Vocabulary(word[order], order))), "coded-texts")
     classed = n[:CLASSED_WORDS]
     rare = tokens - int(classed.sum())
-    model = train(learned, vocabulary, classed, rare)
-    model = spark.sparkContext.broadcast(model._replace(rare=float(np.log10(rare + distinct - len(classed) + 1))))
+    model = train(coded.where("not held_out"), classed, rare)
+    model = model._replace(rare=float(np.log10(rare + distinct - len(classed) + 1)))
+    logs = np.log10(np.append(n, 0) + 1)
+    # For each rank, and last for words not held, its log10 count and what the
+    # word adds to its class in the model.
+    sent = spark.sparkContext.broadcast((model, logs, np.append(model.within, logs[len(classed):] - model.rare)))
     base = float(np.log10(tokens + distinct + 1))
 
     def rows(batches):
         """One row per text, and one per word whose count is not held."""
+        model, logs, within = sent.value
         for part in _parts(batches, 100):
-            t = tokenize(part["text"])
-            count, rank = vocabulary.value.look_up(t.hashes)
-            count, rank = count[t.at], rank[t.at]
-            of, features = model.value.features(rank, t.borders[:-1])
-            log_count = np.log10(np.maximum(count, 0) + 1)
-            within = np.where(rank < CLASSED_WORDS, np.append(model.value.within, 0)[np.minimum(rank, len(model.value.within))],
-                              log_count - model.value.rare)
-            own = np.log10(model.value.class_shares(features)[np.arange(len(of)), of]) + within
-            first = t.borders[:-1]
-            missing = np.flatnonzero(count < 0)
-            text_of = np.searchsorted(t.borders, missing, "right") - 1
-            every = np.append(np.arange(len(part)), text_of)
-            gap = np.zeros(len(missing))
+            rank, borders = _lists(part["ranks"])
+            missing, gaps = _lists(part["missing"])
+            of, features = model.features(rank, borders[:-1])
+            own = np.log10(model.class_shares(features)[np.arange(len(of)), of]) + within[rank]
+            n = len(part)
+            every = pa.array(np.append(np.arange(n), np.repeat(np.arange(n), np.diff(gaps))))
+
+            def told(sums):
+                return np.append(sums, np.zeros(len(missing), sums.dtype))
+
             yield pa.record_batch({
-                "doc_id": part["doc_id"].take(pa.array(every)), "held_out": part["held_out"].take(pa.array(every)),
-                "row": part["row"].take(pa.array(every)),
-                "word": pa.array(np.append(np.zeros(len(part), np.int64), t.hashes[t.at[missing]].view(np.int64)),
-                                 mask=np.arange(len(every)) < len(part)),
-                "n_tokens": np.append(np.diff(t.borders), gap.astype(np.int64)),
-                "n_known": np.append(np.add.reduceat((count > 0).astype(np.int64), first), gap.astype(np.int64)),
-                "base": np.append(np.add.reduceat(log_count, first), gap),
-                "score": np.append(np.add.reduceat(own, first), gap)})
-
-    told = docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+                **{c: part[c].take(every) for c in ("doc_id", "held_out", "row")},
+                "word": pa.array(np.append(np.zeros(n, np.int64), missing), mask=np.arange(len(every)) < n),
+                "n_tokens": told(np.diff(borders).astype(np.int64)),
+                "n_known": told((np.diff(borders) - np.diff(gaps)).astype(np.int64)),
+                "base": told(np.add.reduceat(logs[rank], borders[:-1])),
+                "score": told(np.add.reduceat(own.astype(float), borders[:-1]))})
+
+    told = coded.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
         rows, "doc_id long, held_out boolean, row long, word long, n_tokens long, n_known long, base double, score double")
     if distinct > HELD_WORDS:
         told = told.join(counted, "word", "left")
