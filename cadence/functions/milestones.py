@@ -4,8 +4,8 @@ Trackers hand out milestone values as text such as
 ``2024-03-05T09:12:33.120+0100``. A value is read as the wall-clock date-time
 before any offset: the offset (``+hhmm``, ``-hhmm``, ``Z``, ...) is ignored,
 never applied, so spans are differences of local clock readings. Everything
-here is a built-in column expression, so parsing runs inside whole-stage
-code generation and does not depend on the session time zone.
+here is a built-in column expression and does not depend on the session time
+zone.
 """
 
 from __future__ import annotations
@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 # second of 1-2 digits, then a 1-6 digit fraction; optionally followed by any
 # text starting with '+', '-' or 'Z', which is ignored.
 MILESTONE_FORM = (
-    r"(?s)^(\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{1,2}:\d{1,2}\.\d{1,6})(?:[-+Z].*)?$"
+    r"(?s)^(\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{1,2}:\d{1,2}\.\d{1,6})(?:[-+Z].*)?\z"
 )
 
+# Nothing but white space, no-break spaces and the like included.
+BLANK_FORM = r"(?U)^\s*\z"
+
 # Outcomes of reading one milestone value.
 REASON_NULL = "null"
 REASON_EMPTY = "empty"
@@ -51,7 +54,7 @@ def milestone_reason(raw: Column) -> Column:
     """Why a milestone value does not parse; null when it parses."""
     return (
         F.when(raw.isNull(), F.lit(REASON_NULL))
-        .when(raw.rlike(r"^\s*$"), F.lit(REASON_EMPTY))
+        .when(raw.rlike(BLANK_FORM), F.lit(REASON_EMPTY))
         .when(~raw.rlike(MILESTONE_FORM), F.lit(REASON_BAD_FORM))
         .when(_timestamp_of(raw).isNull(), F.lit(REASON_INVALID_DATE))
     )
@@ -59,7 +62,7 @@ def milestone_reason(raw: Column) -> Column:
 
 def is_blank(raw: Column) -> Column:
     """True for a missing, null, empty or white-space-only value."""
-    return raw.isNull() | raw.rlike(r"^\s*$")
+    return raw.isNull() | raw.rlike(BLANK_FORM)
 
 
 def elapsed(start_ts: Column, end_ts: Column) -> Column:

@@ -15,7 +15,8 @@ import contextlib
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,15 +25,15 @@ TEXT_COLUMNS = ("and_filter", "or_filter", "order_by")
 
 
 def present(text: Column) -> Column:
-    """A stored text counts when it is neither null nor blank."""
-    return text.isNotNull() & (F.trim(text) != "")
+    """A stored text counts when it is neither null nor all white space."""
+    return text.isNotNull() & text.rlike(r"(?U)\S")
 
 
 @contextlib.contextmanager
 def _quiet_analysis():
     """Rejected texts are expected here; keep their analysis errors out of
     the error log."""
-    log = logging.getLogger("SQLQueryContextLogger")
+    log = PySparkLogger.getLogger("SQLQueryContextLogger")
     level = log.level
     log.setLevel(logging.CRITICAL)
     try:
@@ -42,7 +43,8 @@ def _quiet_analysis():
 
 
 def filter_is_valid(issues: DataFrame, text: str) -> bool:
-    """True when ``text`` is a boolean row predicate over the issue columns."""
+    """True when ``text`` is a boolean row predicate over the issue columns.
+    Only errors of parsing and analysis make a text invalid; others surface."""
     try:
         with _quiet_analysis():
             probe = issues.select(F.expr(text).alias("p"))
@@ -50,17 +52,22 @@ def filter_is_valid(issues: DataFrame, text: str) -> bool:
                 return False
             issues.where(F.expr(text)).schema  # rejects aggregates and windows
         return True
-    except (PySparkException, Exception):
+    except AnalysisException:
         return False
 
 
+def sorted_by(rows: DataFrame, text: str, first: str = "", last: str = "") -> DataFrame:
+    """``rows`` sorted by a stored sort list, between two fixed ones."""
+    body = ", ".join(x for x in (first, text.replace("{", "{{").replace("}", "}}"), last) if x)
+    return rows.sparkSession.sql(f"SELECT * FROM {{rows}} ORDER BY {body}", rows=rows)
+
+
 def order_is_valid(issues: DataFrame, text: str) -> bool:
-    """True when ``text`` is a sort list over the issue columns."""
+    """True when ``text`` sorts the issue rows, checked in the form it runs in."""
     try:
         with _quiet_analysis():
-            probe = issues.select(F.expr(f"row_number() OVER (ORDER BY {text})"))
-            return len(probe.schema.fields) == 1
-    except (PySparkException, Exception):
+            return sorted_by(issues, text).columns == issues.columns
+    except AnalysisException:
         return False
 
 

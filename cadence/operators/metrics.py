@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions import rule_text as RT
@@ -33,7 +33,6 @@ def with_arrival(spans: DataFrame, ruleset: RuleSet,
                  ties: tuple[str, ...] = DEFAULT_TIES) -> DataFrame:
     """Add ``arrival``: a struct whose ascending order is each rule's arrival
     order (its ``order_by`` text if set, then ``ties``)."""
-    spark = spans.sparkSession
     if ruleset.texts.order_texts:
         # Several sorts read the spans; write the narrow span rows once to
         # the shared checkpoint folder instead of re-running the scan and
@@ -49,9 +48,7 @@ def with_arrival(spans: DataFrame, ruleset: RuleSet,
     tie_sql = ", ".join(f"`{c}`" for c in ties)
     for j, text in enumerate(ruleset.texts.order_texts, start=1):
         subset = spans.where(F.col("order_idx") == j)
-        body = text.replace("{", "{{").replace("}", "}}")
-        ordered = spark.sql(
-            f"SELECT * FROM {{subset}} ORDER BY config_id, {body}, {tie_sql}", subset=subset)
+        ordered = RT.sorted_by(subset, text, "config_id", tie_sql)
         # Ids grow with the sorted order across and within partitions.
         parts.append(ordered.withColumn("arrival_rank", F.monotonically_increasing_id()))
     out = reduce(lambda a, b: a.unionByName(b), parts)
@@ -86,26 +83,10 @@ def histogram(spans: DataFrame) -> DataFrame:
 
 
 def slowest(spans_with_arrival: DataFrame, k: int = 10) -> DataFrame:
-    """Each rule's ``k`` slowest spans, ties in arrival order.
-
-    A two-step top-k: a per-(rule, days) count finds, for each rule, the
-    smallest ``days`` value that still reaches the top k, and only spans at or
-    above it are ranked. The candidate set per rule is bounded by ``k`` plus
-    the spans tied at that cut-off, so the final window never sees a hot rule
-    whole."""
-    counts = histogram(spans_with_arrival)
-    from pyspark.sql import Window
-    w = Window.partitionBy("config_id").orderBy(F.col("days").desc())
-    cut = (counts.withColumn("above", F.sum("spans").over(
-        w.rowsBetween(Window.unboundedPreceding, -1)))
-        .where(F.coalesce(F.col("above"), F.lit(0)) < k)
-        .groupBy("config_id").agg(F.min("days").alias("cut_days")))
-    # ``cut`` has one row per rule with spans, so it is bounded by the rule
-    # table, which was size-checked before its own broadcast.
-    candidates = spans_with_arrival.join(F.broadcast(cut), "config_id").where(
-        F.col("days") >= F.col("cut_days"))
-    rank_w = Window.partitionBy("config_id").orderBy(F.col("days").desc(), F.col("arrival"))
-    return (candidates.withColumn("rank", F.row_number().over(rank_w))
+    """Each rule's ``k`` slowest spans, ties in arrival order. Spark keeps only
+    the first ``k`` of each rule and task before the shuffle."""
+    by_rule = Window.partitionBy("config_id").orderBy(F.col("days").desc(), F.col("arrival"))
+    return (spans_with_arrival.withColumn("rank", F.row_number().over(by_rule))
             .where(F.col("rank") <= k)
             .select("config_id", F.col("rank").cast("int").alias("rank"), "issue_key",
                     "days", "source_ordinal"))
@@ -155,7 +136,6 @@ def daily_cumulative(spans_with_arrival, first_day, last_day) -> DataFrame:
     Spans are aggregated once per (rule, landing day) and the days are then
     accumulated with a running window per rule, so the issue table is read
     once for the whole range rather than once per day."""
-    from pyspark.sql import Window
     s = (spans_with_arrival.withColumn("landed", fetch_day())
          .where(F.col("landed") <= F.lit(last_day))
          .withColumn("bucket", F.greatest(F.col("landed"), F.lit(first_day))))

@@ -116,9 +116,10 @@ def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
 def repeated_issue_rows(issues: DataFrame) -> DataFrame:
     """Issues landed more than once: rows, distinct fetch times, verbatim
     copies and the first and last fetch."""
-    whole = [F.col(c) if c != "fields" else F.array_sort(F.map_entries("fields")).alias("fields")
-             for c in issues.columns]
-    distinct_rows = issues.select(*whole).groupBy(*issues.columns).agg(
+    whole = [F.col(c) if c != "fields" else F.array_sort(F.map_entries("fields")) for c in issues.columns]
+    # A digest stands for the row, so that no text or map is shuffled.
+    rows = issues.select("issue_key", "fetched_at", F.xxhash64(*whole).alias("row"))
+    distinct_rows = rows.groupBy("issue_key", "fetched_at", "row").agg(
         F.count(F.lit(1)).alias("copies"))
     return (distinct_rows.groupBy("issue_key").agg(
         F.sum("copies").alias("rows"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions import milestones as M
 from cadence.operators import catalog, metrics, spans
-from cadence.session import broadcast_if_small
+from cadence.session import broadcast_if_small, fresh_dir
 from cadence.sources.tables import Tables
 
 MIN_DAYS = 5
@@ -99,21 +99,31 @@ def issue_rule_overlap(spark: SparkSession, root: str) -> DataFrame:
     return metrics.issue_rule_overlap(qualifying_spans(spark, root))
 
 
-def normalized_milestones(spark: SparkSession, root: str) -> DataFrame:
-    """Every milestone entry of every issue row with its wall-clock time."""
+def _written(table: DataFrame, location: str | None, name: str) -> DataFrame:
+    """Write ``table`` to ``location``, a new folder if none is given, and
+    return it as read back."""
+    location = location or fresh_dir(table.sparkSession, name)
+    table.write.parquet(location)
+    return table.sparkSession.read.schema(table.schema).parquet(location)
+
+
+def normalized_milestones(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Write the table of every milestone entry of every issue row with its
+    wall-clock time, and return it."""
     issues = Tables(spark, root).issues
     entries = issues.select("issue_key", "project_key", "source_ordinal", "fetched_at",
                             F.explode("fields").alias("field_key", "raw"))
-    return entries.withColumn("ts", M.parse_milestone(F.col("raw")))
+    return _written(entries.withColumn("ts", M.parse_milestone(F.col("raw"))), location, "milestones")
 
 
-def malformed_milestones(spark: SparkSession, root: str) -> DataFrame:
-    """Milestone entries that cannot be read, with the reason."""
+def malformed_milestones(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Write the milestone entries that cannot be read to a quarantine table,
+    with the reason, and return it."""
     issues = Tables(spark, root).issues
     entries = issues.select("issue_key", "project_key", "source_ordinal",
                             F.explode("fields").alias("field_key", "raw"))
-    return (entries.withColumn("reason", M.milestone_reason(F.col("raw")))
-            .where(F.col("reason").isNotNull()))
+    rejected = entries.withColumn("reason", M.milestone_reason(F.col("raw"))).where(F.col("reason").isNotNull())
+    return _written(rejected, location, "malformed-milestones")
 
 
 def invalid_rule_text(spark: SparkSession, root: str) -> DataFrame:

@@ -21,8 +21,9 @@ def ingest_search_pages(spark: SparkSession, root: str, location: str | None = N
     """Decode landed pages into the issue table (partitioned by project) and
     quarantine undecodable pages; returns the issue table as written."""
     location = location or fresh_dir(spark, "ingested-issues")
-    P.write_ingest(Tables(spark, root).pages, f"{location}/issues", f"{location}/quarantine")
-    return spark.read.parquet(f"{location}/issues").select(*P.ISSUE_COLUMNS)
+    pages = Tables(spark, root).pages
+    P.write_ingest(pages, f"{location}/issues", f"{location}/quarantine")
+    return P.read_ingested(spark, pages, f"{location}/issues")
 
 
 def page_completeness(spark: SparkSession, root: str) -> DataFrame:
@@ -45,9 +46,10 @@ def metrics_from_page_issues(spark: SparkSession, root: str, issues: DataFrame)
     return metrics.summarize(metrics.with_arrival(q, ruleset, PAGE_TIES))
 
 
-def lead_time_metrics_from_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Flagship metrics straight from landed search pages."""
-    return metrics_from_page_issues(spark, root, P.ingest(Tables(spark, root).pages))
+def lead_time_metrics_from_pages(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Flagship metrics straight from landed search pages. The decoded issues
+    and the quarantined pages are kept as tables under ``location``."""
+    return metrics_from_page_issues(spark, root, ingest_search_pages(spark, root, location))
 
 
 def quarantined_pages(spark: SparkSession, root: str) -> DataFrame:

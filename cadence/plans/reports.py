@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cadence.functions import milestones as M
 from cadence.operators import catalog, export, history, quality
 from cadence.plans import calculation
+from cadence.session import fresh_dir
 from cadence.sources.tables import Tables
 
 QUALITY_TABLES = ["release_trains", "milestone_fields", "lead_time_rules",
@@ -40,19 +41,14 @@ def train_history(spark: SparkSession, root: str,
     return catalog.train_history(t.history, t.trains, t.rules, abbreviation)
 
 
-def read_history_all_versions(spark: SparkSession, root: str) -> DataFrame:
-    """Old-layout and current-layout history as one current-layout table."""
+def read_history_all_versions(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Write old-layout and current-layout history as one table partitioned by
+    snapshot date, to a new folder if no ``location`` is given, and return it."""
     t = Tables(spark, root)
-    return history.unify_history(t.history, t.legacy)
-
-
-def write_history_all_versions(spark: SparkSession, root: str, location: str) -> DataFrame:
-    """Write the unified history partitioned by snapshot date and return it
-    as read back from there."""
-    unified = read_history_all_versions(spark, root)
-    unified.write.mode("overwrite").partitionBy("snapshot_date").parquet(location)
-    from cadence import schemas
-    return spark.read.schema(schemas.HISTORY).parquet(location).select(*history.CURRENT_COLUMNS)
+    location = location or fresh_dir(spark, "unified-history")
+    unified = history.unify_history(t.history, t.legacy)
+    unified.repartition("snapshot_date").write.partitionBy("snapshot_date").parquet(location)
+    return spark.read.schema(unified.schema).parquet(location).select(*unified.columns)
 
 
 def latest_snapshot_per_config(spark: SparkSession, root: str) -> DataFrame:

@@ -19,17 +19,17 @@ from cadence.plans.snapshots import (append_snapshot, conflicts, history_rows, r
                                      upsert_snapshot)
 from cadence.session import fresh_dir
 from cadence.sources.history_store import HistoryStore
-from cadence.sources.tables import Tables
+from cadence.sources.tables import Tables, table_path
 
 
 def open_store(spark: SparkSession, root: str, store: str | None) -> HistoryStore:
-    """Open ``store``, or create one under the shared folder loaded with the
-    stored history."""
+    """Open ``store``, or create a new one under the shared folder that builds
+    on the stored history without copying it. A job called without ``store``
+    so starts from the stored history each time; to add to what earlier runs
+    saved, name their store."""
     if store is not None:
         return HistoryStore(spark, store)
-    hs = HistoryStore(spark, fresh_dir(spark, "history-store"))
-    hs.import_history(Tables(spark, root).history)
-    return hs
+    return HistoryStore(spark, fresh_dir(spark, "history-store"), table_path(root, "efficiency_history"))
 
 
 def refresh_history(spark: SparkSession, root: str, snapshot_date: dt.date | None = None,

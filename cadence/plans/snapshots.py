@@ -100,7 +100,9 @@ def upsert_snapshot(store: HistoryStore, legacy: DataFrame, metrics: DataFrame,
     day = snapshot_date or dt.date.today()
     day_rows = store.read_day(day)
     start = greatest_id(store.read(), legacy)
-    saved = store.save_batch(with_ids(history_rows(metrics, day), start))
+    staged, batch = store.stage(history_rows(metrics, day))
+    saved = store.save_batch(with_ids(batch, start))
+    store.unstage(staged)
     kept = day_rows.join(saved.select("art_id", "config_id"), ["art_id", "config_id"], "left_anti")
     return store.replace_day(day, kept.unionByName(saved))
 
@@ -120,7 +122,9 @@ def replay_days(store: HistoryStore, legacy: DataFrame, daily: DataFrame) -> Dat
              .select("art_id", "config_id", "snapshot_date").distinct())
     batch = rows.join(taken, ["art_id", "config_id", "snapshot_date"], "left_anti")
     start = greatest_id(history, legacy)
+    staged, batch = store.stage(batch)
     saved = store.save_batch(with_ids(batch, start, ("snapshot_date", "config_id")))
+    store.unstage(staged)
     days = sorted(r.snapshot_date for r in saved.select("snapshot_date").distinct().collect())
     for day in days:
         store.replace_day(day, store.read_day(day).unionByName(

@@ -76,7 +76,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has task
     slots (a table stored as one small file) so the work after it runs in
-    parallel. Large tables already scan in many splits and pass unchanged."""
+    parallel. Only for plain table scans: counting the partitions of a plan
+    with a shuffle would run the shuffle. Large tables already scan in many splits and pass unchanged."""
     if df.isStreaming:
         return df
     target = df.sparkSession.sparkContext.defaultParallelism

@@ -28,14 +28,18 @@ COLUMNS = [f.name for f in schemas.HISTORY.fields]
 
 
 class HistoryStore:
-    def __init__(self, spark: SparkSession, location: str):
+    """``base`` names an existing history table that the store builds on: it is
+    read where it lies and never written."""
+
+    def __init__(self, spark: SparkSession, location: str, base: str | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
+        self._given = base
 
     # -- layout -------------------------------------------------------------
     @property
     def _base(self) -> str:
-        return f"{self.location}/base"
+        return self._given or f"{self.location}/base"
 
     @property
     def _days(self) -> str:

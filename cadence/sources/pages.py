@@ -10,7 +10,7 @@ page coordinates so they can be fetched again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence import schemas
@@ -23,8 +23,10 @@ ISSUE_COLUMNS = ["project_key", "extract_id", "issue_key", "issue_id", "source_o
 
 def decode(pages: DataFrame) -> DataFrame:
     """Add ``doc`` (the decoded body, null when it does not decode),
-    ``decoded`` and ``body_hash``."""
-    doc = F.from_json("body", schemas.SEARCH_BODY, {"mode": "PERMISSIVE"})
+    ``decoded`` and ``body_hash``. Text after the JSON document makes a body
+    undecodable: as an array's first element it must leave the second in place."""
+    alone = F.json_array_length(F.concat(F.lit("["), "body", F.lit(",0]"))) == 2
+    doc = F.when(alone, F.from_json("body", schemas.SEARCH_BODY, {"mode": "PERMISSIVE"}))
     return (pages.withColumn("doc", doc)
             .withColumn("decoded", F.col("doc").isNotNull() & F.col("doc.issues").isNotNull())
             .withColumn("body_hash", F.sha2("body", 256)))
@@ -57,6 +59,12 @@ def ingest(pages: DataFrame) -> DataFrame:
     return flatten(distinct_pages(pages)).select(*ISSUE_COLUMNS)
 
 
+def read_ingested(spark: SparkSession, pages: DataFrame, location: str) -> DataFrame:
+    """The written issue table with the types it was written with: project
+    ``007`` stays text, and no decodable page means no rows."""
+    return spark.read.schema(ingest(pages).schema).parquet(location).select(*ISSUE_COLUMNS)
+
+
 def write_ingest(pages: DataFrame, issues_location: str, quarantine_location: str) -> None:
     """Write the issue table partitioned by project, and the undecodable
     pages to a quarantine table."""

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cadence import schemas
 from cadence.session import fresh_dir
 from cadence.sources import pages as P
 from cadence.streaming.common import read_stream
@@ -38,7 +39,7 @@ def start(spark: SparkSession, root: str, location: str, files_per_batch: int =
 
 def read_issues(spark: SparkSession, location: str) -> DataFrame:
     """The ingested issue table (only committed micro-batches)."""
-    return spark.read.parquet(f"{location}/issues").select(*P.ISSUE_COLUMNS)
+    return P.read_ingested(spark, spark.createDataFrame([], schemas.TABLES["search_pages"]), f"{location}/issues")
 
 
 def stream_ingest_pages(spark: SparkSession, root: str, location: str | None = None,

@@ -23,6 +23,8 @@ CASES = [
     ("TBD", None, "bad_form"),
     ("", None, "empty"),
     ("   ", None, "empty"),
+    ("\u00a0\t\n", None, "empty"),
+    ("2024-01-01T10:00:00.123\n", None, "bad_form"),
     (None, None, "null"),
 ]
 

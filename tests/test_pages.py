@@ -88,3 +88,22 @@ def test_metrics_from_pages_equal_metrics_from_same_rows(spark, sf001):
         days = [r.days for r in rows]
         assert (got[cid].minimum, got[cid].maximum, got[cid].average) == (
             min(days), max(days), sum(days) // len(days))
+
+
+PAGES = ("project_key string, extract_id bigint, start_at bigint, max_results int, total bigint, "
+         "fetched_at timestamp, body string")
+
+
+def test_text_after_the_document_is_rejected(spark):
+    good = page(1, "P", 0, 1, ["P-1"])
+    bodies = [good[-1] + tail for tail in ("", "\n ", " junk", "]", ", {}", "{}")]  # made-up damage
+    df = spark.createDataFrame([(*good[:-1], b) for b in bodies], PAGES)
+    assert [r.decoded for r in P.decode(df).collect()] == [True, True, False, False, False, False]
+
+
+def test_ingested_table_keeps_its_types(spark):
+    for rows, want in (([page(1, "007", 0, 1, ["007-1"])], ["007"]), ([page(1, "007", 0, 1, [], body="{")], [])):
+        root = B.write_tables(spark, tempfile.mkdtemp(prefix="cadence-pages-"), search_pages=rows)
+        assert [r.project_key for r in ingest.ingest_search_pages(spark, root).collect()] == want
+        from cadence.streaming import page_stream
+        assert [r.project_key for r in page_stream.stream_ingest_pages(spark, root).collect()] == want
