@@ -86,7 +86,9 @@ class Items(NamedTuple):
     def hits(self, grams: np.ndarray) -> np.ndarray:
         """Places of ``grams`` that are seeds."""
         at = np.flatnonzero(self.sieve[grams & np.uint64(len(self.sieve) - 1)])
-        return at[np.isin(grams[at], self.seed)] if len(at) else at
+        if not len(at):
+            return at
+        return at[self.seed[np.minimum(np.searchsorted(self.seed, grams[at]), len(self.seed) - 1)] == grams[at]]
 
     def found_in(self, units: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """(item, score, start, end) of the best alignment of each item found."""
