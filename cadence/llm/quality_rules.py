@@ -53,14 +53,14 @@ def repeated_words(words: Column) -> Column:
     n = F.size(words)
     hashes = let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: F.when(
         n >= WINDOW,
-        F.transform(F.sequence(F.lit(1), F.greatest(n - WINDOW + 1, F.lit(1))),
-                    lambda i: F.xxhash64(F.slice(h, i, WINDOW)))))
+        F.transform(F.sequence(F.lit(0), F.greatest(n - WINDOW, F.lit(0))),
+                    lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(WINDOW)]))))
 
     def covered(h: Column) -> Column:
-        pairs = F.array_sort(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
+        pairs = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
         found = let(pairs, lambda s: F.filter(s, lambda x, k: (
             (F.get(s, k - 1)["h"] == x["h"]) | (F.get(s, k + 1)["h"] == x["h"]))))
-        starts = F.array_sort(F.transform(found, lambda x: x["i"]))
+        starts = F.sort_array(F.transform(found, lambda x: x["i"]))
         return let(starts, lambda p: F.aggregate(
             F.transform(p, lambda x, k: F.least(
                 F.lit(WINDOW), F.coalesce(F.get(p, k + 1) - x, F.lit(WINDOW)))),
@@ -129,9 +129,14 @@ def judge_quality(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def keep_good(df: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``df`` whose text breaks no rule, as they are. Rows are
-    filtered where they lie, without a join."""
+    filtered where they lie, without a join.
+
+    The choice is made by ``inline``: Spark would move a plain filter below
+    the figures and split each text anew for every figure it names.
+    """
     rows = df.select(F.struct("*").alias("row"), F.coalesce(df[text_col], F.lit("")).alias("text"))
-    return text_figures(rows).where(F.size(broken_rules(rules)) == 0).select("row.*")
+    good = F.size(broken_rules(rules)) == 0
+    return text_figures(rows).select(F.inline(F.when(good, F.array("row"))))
 
 
 def document_quality(spark: SparkSession, tables_root: str) -> DataFrame:
