@@ -89,7 +89,9 @@ def text_figures(df: DataFrame) -> DataFrame:
         repeated_words(words).alias("n_repeat_words"),
         F.size(lines).cast("long").alias("n_lines"),
         F.size(F.filter(words, lambda w: F.lower(w).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
-        F.size(F.filter(lines, lambda x: x.rlike(r"(\.\.\.|…)\s*$"))).alias("n_ellipsis"),
+        # The plain search spares most lines the pattern.
+        F.size(F.filter(lines, lambda x: (x.contains("...") | x.contains("…"))
+                        & x.rlike(r"(\.\.\.|…)\s*$"))).alias("n_ellipsis"),
         F.size(F.filter(lines, lambda x: x.rlike(r"^\s*[-*•‣]\s"))).alias("n_bullets"))
     per_word, per_line = F.greatest("n_words", F.lit(1)), F.greatest("n_lines", F.lit(1))
     return counts.select(
