@@ -26,7 +26,9 @@ ASSIGN = re.compile(
     re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: An equals sign belongs to a token only as padding: in NAME=value and in URL
+#: parameters it ends the name, so that the value is tested by itself.
+TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}(?:=+(?![A-Za-z0-9+/_=-]))?")
 
 #: Encodings by rising alphabet; a token gets the first that holds it.
 ENCODINGS = (

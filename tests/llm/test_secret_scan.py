@@ -33,6 +33,19 @@ def test_random_strings_are_found_and_ordinary_ones_left():
     assert [p for p in plain if S.random_spans(p)] == []
 
 
+def test_values_are_tested_apart_from_their_names():
+    rng = random.Random(5)
+    letters = string.ascii_letters + string.digits + "+/"
+    made = ["".join(rng.choice(letters) for _ in range(40)) for _ in range(200)]  # invented keys
+    for before, after in (("AWS_SECRET_ACCESS_KEY=", "\nREGION=north"), ("https://host/file?sig=", "&v=2"), ("KEY=", "==")):
+        hits = 0
+        for k in made:
+            text = before + k + after
+            hits += [(s.start, text[s.start:s.end].rstrip("=")) for s in S.random_spans(text)] == [(len(before), k)]
+        assert hits >= 190, before
+    assert S.redact(f"AWS_SECRET_ACCESS_KEY={made[0]}\n") == "AWS_SECRET_ACCESS_KEY=[secret]\n"
+
+
 def test_rows_in_rows_out(spark):
     rows = [(1, None, "a"), (1, None, "a"), (2, "", "b"), (3, "x" * 200_000, "c"),
             (4, "secret=abcdefghijklmnop then feedfacefeedface", "d")]  # invented
