@@ -41,7 +41,7 @@ RULES = (
     Rule("word_length", "mean_word_chars", 2.5, 12),
     Rule("symbols", "symbols_per_word", most=0.1),
     Rule("stop_words", "stop_word_share", least=0.005),
-    Rule("repeated_lines", "dup_line_share", most=0.3),
+    Rule("repeated_lines", "dup_line_share", most=0.3),  # of the text, as one short line says little
     Rule("cut_lines", "ellipsis_line_share", most=0.3),
     Rule("bullets", "bullet_line_share", most=0.9),
 )
@@ -71,6 +71,10 @@ def repeated_words(words: Column) -> Column:
         F.size(F.array_distinct(h)) < F.size(h), covered(h)).otherwise(0)).cast("long")
 
 
+def line_chars(lines: Column) -> Column:
+    return F.length(F.array_join(lines, "")).cast("long")
+
+
 def text_figures(df: DataFrame) -> DataFrame:
     """The columns of ``df`` but its ``text``, and the counts and shares of that
     text that rules refer to."""
@@ -86,6 +90,8 @@ def text_figures(df: DataFrame) -> DataFrame:
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+        line_chars(lines).alias("line_chars"),
+        (line_chars(lines) - line_chars(F.array_distinct(lines))).alias("dup_line_chars"),
         repeated_words(words).alias("n_repeat_words"),
         F.size(lines).cast("long").alias("n_lines"),
         F.size(F.filter(words, lambda w: F.lower(w).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
@@ -100,7 +106,7 @@ def text_figures(df: DataFrame) -> DataFrame:
         (F.col("word_chars") / per_word).alias("mean_word_chars"),
         (F.col("n_symbols") / per_word).alias("symbols_per_word"),
         (F.col("n_stop_words") / per_word).alias("stop_word_share"),
-        (F.col("n_dup_lines") / per_line).alias("dup_line_share"),
+        (F.col("dup_line_chars") / F.greatest("line_chars", F.lit(1))).alias("dup_line_share"),
         (F.col("n_ellipsis") / per_line).alias("ellipsis_line_share"),
         (F.col("n_bullets") / per_line).alias("bullet_line_share"))
 

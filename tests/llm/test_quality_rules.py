@@ -39,6 +39,17 @@ def test_figures_match_a_plain_count(spark):
     assert got[11].kept
 
 
+def test_repeated_lines_count_by_their_text(spark):
+    body = " ".join(f"plain{i} the of" for i in range(30))
+    long = " ".join(f"more{i} the of" for i in range(30))
+    # Made-up texts: a short heading told twice, and most of a text told twice.
+    df = spark.createDataFrame([(1, f"News\n{body}\nNews"), (2, f"{body}\n{body}\n{long}")], "doc_id long, text string")
+    got = {r.doc_id: r for r in Q.judge_quality(df).collect()}
+    assert got[1].kept and got[1].n_dup_lines == 1
+    assert "repeated_lines" in got[2].broken_rules
+    assert [r.doc_id for r in Q.keep_good(df).collect()] == [1]
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert Q.judge_quality(df).count() == 0
