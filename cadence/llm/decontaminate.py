@@ -170,10 +170,12 @@ def _find(docs: DataFrame, rows: list[tuple[int, str]]) -> DataFrame:
     return docs.mapInArrow(find, "doc_id long, item_id long, score long, share double, start long, end long")
 
 
-def keep_clean(df: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``df`` that hold no test item, as they are."""
-    found = find_items(df, items, id_col, text_col).select(F.col("doc_id").alias("_found")).distinct()
-    return df.join(found, df[id_col].eqNullSafe(F.col("_found")), "left_anti")
+def keep_clean(df: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``df`` that hold no test item, as they are. Rows are told
+    apart by their text, as ids may be shared or missing."""
+    rows = df.select(F.struct("*").alias("row"), F.xxhash64(df[text_col]).alias("key"), df[text_col].alias("text"))
+    found = find_items(rows, items, "key").select(F.col("doc_id").alias("key")).distinct()
+    return rows.drop("text").join(found, "key", "left_anti").select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, tables_root: str) -> DataFrame:

@@ -41,14 +41,15 @@ def fingerprint(text: str, shingle: int = 3) -> int:
 
 
 def fingerprints(df: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``print`` (the 64 bits as a signed long) per row; a null
-    text is empty."""
+    """``doc_id``, ``digest`` of the text and ``print`` (the 64 bits as a signed
+    long) per row; a null text is empty."""
     def run(batches):
         for batch in batches:
             prints = np.array([fingerprint(t.as_py(), shingle) for t in batch["text"]], np.uint64)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "print": prints.view(np.int64)})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "digest": batch["digest"], "print": prints.view(np.int64)})
 
-    return texts(df, id_col, text_col).mapInArrow(run, "doc_id long, print long")
+    return texts(df, id_col, text_col).withColumn("digest", F.md5("text")).mapInArrow(
+        run, "doc_id long, digest string, print long")
 
 
 def forest(prints: np.ndarray, distance: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -107,30 +108,44 @@ def close_links(prints: DataFrame, distance: int = 3) -> DataFrame:
             .mapInArrow(lambda batches: _bucket_links(batches, distance), "a long, b long"))
 
 
+def groups(prints: DataFrame, distance: int = 3) -> DataFrame:
+    """Every distinct ``print`` and its ``root``, the smallest print that links
+    of at most ``distance`` bits reach. Ids play no part, so texts that share
+    one, or have none, are not joined by it."""
+    nodes = prints.select(F.col("print").alias("node"), "print").distinct()
+    roots = components(close_links(nodes, distance))
+    return nodes.join(roots, "node", "left").select("print", F.coalesce("root", "node").alias("root"))
+
+
 def near_duplicates(df: DataFrame, shingle: int = 3, distance: int = 3, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Per row ``doc_id``, ``print`` and ``component_id``: the smallest id that
     links of at most ``distance`` bits reach. Null and empty texts share the
     print zero; rows that share an id each get their own result. A null id comes
     before all others."""
-    prints = stored(fingerprints(df, shingle, id_col, text_col)
-                    .withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID))), "prints")
-    # Equal prints are one node, named by their smallest document.
-    nodes = prints.groupBy("print").agg(F.min("doc_id").alias("node"))
-    roots = components(close_links(nodes, distance))
-    classes = nodes.join(roots, "node", "left").select("print", F.coalesce("root", "node").alias("component_id"))
-    return prints.join(classes, "print").select(
+    prints = stored(fingerprints(df, shingle, id_col, text_col).select(
+        F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "print"), "prints")
+    # The smallest document of each print first, as few rows are left then.
+    first = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
+    rooted = stored(groups(prints, distance).join(first, "print"), "groups")
+    named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    return prints.join(rooted.join(named, "root").select("print", "component_id"), "print").select(
         F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "print",
         F.nullif("component_id", F.lit(NO_ID)).alias("component_id"))
 
 
 def keep_one(df: DataFrame, shingle: int = 3, distance: int = 3, id_col: str = "doc_id",
              text_col: str = "text") -> DataFrame:
-    """The rows of ``df`` with the smallest id of each group, as they are; of
-    rows that share that id, one."""
-    found = near_duplicates(df, shingle, distance, id_col, text_col)
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first")).distinct()
-    return df.join(first, df[id_col].eqNullSafe(F.col("_first")), "left_semi").dropDuplicates([id_col])
+    """One row of ``df`` per group, as it is: that with the smallest id and, of
+    different texts under that id, the smallest digest."""
+    prints = stored(fingerprints(df, shingle, id_col, text_col), "prints")
+    first = prints.groupBy("print").agg(F.min(F.struct("doc_id", "digest")).alias("first"))
+    chosen = groups(prints, distance).join(first, "print").groupBy("root").agg(F.min("first").alias("first")).select(
+        F.col("first.doc_id").alias("_id"), F.col("first.digest").alias("_digest"))
+    rows = df.select(F.struct("*").alias("row"), df[id_col].cast("long").alias("id"),
+                     F.md5(F.coalesce(df[text_col].cast("string"), F.lit(""))).alias("digest"))
+    return (rows.join(chosen, F.col("id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest")), "left_semi")
+            .dropDuplicates(["id", "digest"]).select("row.*"))
 
 
 def document_near_duplicates(spark: SparkSession, tables_root: str) -> DataFrame:

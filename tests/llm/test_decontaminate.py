@@ -47,3 +47,11 @@ def test_planted_items_are_found_and_others_left(spark, monkeypatch):
         monkeypatch.setattr(D, "PASS_CHARS", chars)
         assert {(r.doc_id, r.item_id) for r in D.find_items(df, tests).collect()} == want
     assert D.find_items(df.limit(0), tests).count() == D.find_items(df, tests.limit(0)).count() == 0
+
+
+def test_clean_rows_stay_whatever_their_id(spark):
+    item = " ".join(f"q{i}" for i in range(20))  # made-up item
+    rows = [(None, f"before {item} after"), (None, "clean text one"), (1, item), (1, "clean text two"), (2, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    tests = spark.createDataFrame([(0, item)], "item_id long, text string")
+    assert {tuple(r) for r in D.keep_clean(df, tests).collect()} == {rows[1], rows[3], rows[4]}

@@ -55,3 +55,15 @@ def test_rows_in_rows_out(spark):
     want = brute_groups([(i, brute_print(t)) for i, t in dict(rows).items() if i != 4] + [(4, brute_print("long " * 5))])
     assert got == sorted((i, want[i]) for i, _ in rows)
     assert S.near_duplicates(df.limit(0)).count() == 0
+
+
+def test_null_and_shared_ids_neither_join_nor_drop(spark):
+    rng = random.Random(9)
+    made = [" ".join(f"w{rng.randrange(5000)}" for _ in range(200)) for _ in range(12)]  # made-up texts
+    ids = [None] * 5 + [1] * 4 + [2, 3, 4]
+    # Copies, also of two different texts that share the id 1.
+    rows = [*zip(ids, made), (1, made[0]), (5, made[5]), (6, made[6]), (7, made[9]), (2, made[9])]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in S.keep_one(df).collect()]
+    assert sorted(t for _, t in kept) == sorted(made)
+    assert {(1, made[5]), (1, made[6]), (2, made[9])} <= set(kept)
