@@ -36,7 +36,7 @@ class Rule(NamedTuple):
 
 #: Bounds in the range that published web-corpus filters use.
 RULES = (
-    Rule("length", "n_words", 20, 1_000_000),
+    Rule("length", "n_words", least=20),
     Rule("repetition", "repeat_share", most=0.3),
     Rule("word_length", "mean_word_chars", 2.5, 12),
     Rule("symbols", "symbols_per_word", most=0.1),

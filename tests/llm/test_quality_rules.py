@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from cadence.llm import quality_rules as Q
 
 # Made-up texts, odd ones included.
@@ -50,6 +52,13 @@ def test_repeated_lines_count_by_their_text(spark):
     assert [r.doc_id for r in Q.keep_good(df).collect()] == [1]
 
 
+def test_long_texts_are_kept(spark):
+    df = spark.range(1).select(F.col("id").alias("doc_id"), F.expr(
+        "array_join(transform(sequence(1, 550000), i -> concat('the word', i)), ' ')").alias("text"))
+    got = Q.judge_quality(df).first()
+    assert got.n_words == 1_100_000 and got.kept
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert Q.judge_quality(df).count() == 0
