@@ -31,6 +31,10 @@ PASS_CHARS = 20_000_000
 LEAST_SHARE = 0.5
 
 _WORD = re.compile(r"\w+")
+#: Characters of scripts that set no blanks between words: Thai, Lao, Burmese,
+#: Khmer, Japanese and Chinese. Each counts as a word.
+_UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 
 
 def _grams(units: np.ndarray) -> np.ndarray:
@@ -41,7 +45,10 @@ def _grams(units: np.ndarray) -> np.ndarray:
 
 def _units(text: str) -> np.ndarray:
     """A hash per word, upper and lower case alike."""
-    return np.array([*map(xxhash.xxh3_64_intdigest, _WORD.findall(text.lower()))], np.uint64)
+    text = text.lower()
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \g<0> ", text)
+    return np.array([*map(xxhash.xxh3_64_intdigest, _WORD.findall(text))], np.uint64)
 
 
 def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:

@@ -55,3 +55,12 @@ def test_clean_rows_stay_whatever_their_id(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     tests = spark.createDataFrame([(0, item)], "item_id long, text string")
     assert {tuple(r) for r in D.keep_clean(df, tests).collect()} == {rows[1], rows[3], rows[4]}
+
+
+def test_items_in_scripts_without_blanks(spark):
+    # Made-up items and documents.
+    items = ["水在标准大气压下的沸点是多少摄氏度", "日本で一番高い山の名前は何ですか", "เมืองหลวงของประเทศไทยชื่ออะไร"]
+    rows = [(i, f"前文{t}後文 and more") for i, t in enumerate(items)] + [(9, "今天天气很好我们去公园散步吧")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    tests = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in D.find_items(df, tests).collect()} == {(0, 0), (1, 1), (2, 2)}
