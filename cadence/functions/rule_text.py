@@ -57,16 +57,19 @@ def filter_is_valid(issues: DataFrame, text: str) -> bool:
 
 
 def sorted_by(rows: DataFrame, text: str, first: str = "", last: str = "") -> DataFrame:
-    """``rows`` sorted by a stored sort list, between two fixed ones."""
-    body = ", ".join(x for x in (first, text.replace("{", "{{").replace("}", "}}"), last) if x)
+    """``rows`` sorted by a stored sort list, between two fixed ones. A line
+    break ends a comment that the text may close with."""
+    body = "\n, ".join(x for x in (first, text.replace("{", "{{").replace("}", "}}"), last) if x)
     return rows.sparkSession.sql(f"SELECT * FROM {{rows}} ORDER BY {body}", rows=rows)
 
 
 def order_is_valid(issues: DataFrame, text: str) -> bool:
-    """True when ``text`` sorts the issue rows, checked in the form it runs in."""
+    """True when ``text`` sorts the issue rows, checked in the form it runs in:
+    between two other sort lists, where no LIMIT or other clause can follow it."""
+    fixed = f"`{issues.columns[0]}`"
     try:
         with _quiet_analysis():
-            return sorted_by(issues, text).columns == issues.columns
+            return sorted_by(issues, text, fixed, fixed).columns == issues.columns
     except AnalysisException:
         return False
 

@@ -77,6 +77,11 @@ def summarize(spans: DataFrame, with_issue_list: bool = True) -> DataFrame:
     return out.select(*cols)
 
 
+def in_rule_order(records: DataFrame, *then: str) -> DataFrame:
+    """Metric records by ascending rule, as they are handed out."""
+    return records.orderBy("config_id", *then)
+
+
 def histogram(spans: DataFrame) -> DataFrame:
     """Spans per (rule, whole-day value)."""
     return spans.groupBy("config_id", "days").agg(F.count(F.lit(1)).alias("spans"))

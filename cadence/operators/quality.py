@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.functions import milestones as M
 from cadence.session import broadcast_if_small
 
 # Declared limits: (table, first column, [(column, max characters or None)]);
@@ -132,7 +133,7 @@ def repeated_issue_rows(issues: DataFrame) -> DataFrame:
                 F.col("verbatim").cast("long"), "first_fetched", "last_fetched"))
 
 
-def milestone_field_fill(issues: DataFrame, fields: DataFrame, parse) -> DataFrame:
+def milestone_field_fill(issues: DataFrame, fields: DataFrame) -> DataFrame:
     """Per project and milestone field: entries, non-empty ones, readable
     ones, and the project's row count."""
     names = fields.groupBy("field_key").agg(
@@ -140,8 +141,8 @@ def milestone_field_fill(issues: DataFrame, fields: DataFrame, parse) -> DataFra
     entries = issues.select("project_key", F.explode("fields").alias("field_key", "raw"))
     fill = entries.groupBy("project_key", "field_key").agg(
         F.count(F.lit(1)).alias("entries"),
-        F.count(F.when(F.col("raw").isNotNull() & ~F.col("raw").rlike(r"^\s*$"), 1)).alias("non_empty"),
-        F.count(parse(F.col("raw"))).alias("parsed"))
+        F.count(F.when(~M.is_blank(F.col("raw")), 1)).alias("non_empty"),
+        F.count(M.parse_milestone(F.col("raw"))).alias("parsed"))
     rows = issues.groupBy("project_key").agg(F.count(F.lit(1)).alias("rows_in_project"))
     return (fill.join(rows, "project_key").join(broadcast_if_small(names), "field_key", "left")
             .select("project_key", "field_key", "field_name", "entries", "non_empty", "parsed",

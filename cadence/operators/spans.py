@@ -3,14 +3,13 @@
 One scan of the issue table serves every rule: the resolved rules are a
 small, size-checked broadcast joined on the project key, so the join runs
 map-side and a hot project cannot skew it. Rules whose ``or_filter`` lets
-issues of other projects in get a second branch that filters the issue scan
-first and then pairs the survivors with just those rules.
+issues of other projects in join on that text as well: each row lists the
+texts it meets next to its project, and is paired once for each.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +31,12 @@ _RULE_COLUMNS = ["art_id", "config_id", "program_key", "start_field_key",
 
 @dataclass
 class RuleSet:
-    """Resolved rules whose texts compiled, with the index of each text."""
+    """Resolved rules whose texts compiled, with the index of each text, and
+    the keys of the milestones they measure."""
 
     rules: DataFrame
     texts: RT.CompiledTexts
+    field_keys: list[str]
 
 
 def prepare_rules(resolved: DataFrame, issues: DataFrame,
@@ -48,7 +49,9 @@ def prepare_rules(resolved: DataFrame, issues: DataFrame,
              .withColumn("and_idx", RT.text_index(F.col("and_filter"), texts.and_texts))
              .withColumn("or_idx", RT.text_index(F.col("or_filter"), texts.or_texts))
              .withColumn("order_idx", RT.text_index(F.col("order_by"), texts.order_texts)))
-    return RuleSet(rules.select(*_RULE_COLUMNS), texts)
+    keys = (rules.select(F.explode(F.array("start_field_key", "end_field_key")).alias("key"))
+            .distinct().collect())
+    return RuleSet(rules.select(*_RULE_COLUMNS), texts, sorted(r.key for r in keys if r.key is not None))
 
 
 def _project_match() -> Column:
@@ -59,29 +62,35 @@ def _and_ok(texts: RT.CompiledTexts) -> Column:
     return F.coalesce(RT.choose(F.col("and_idx"), texts.and_texts, F.lit(True)), F.lit(False))
 
 
-def scoped_pairs(issues: DataFrame, ruleset: RuleSet) -> DataFrame:
+def with_parsed(issues: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Add ``parsed``, the wall-clock times of the milestones under ``keys``, or
+    of all. Each text is parsed once per issue row, before any join, so that
+    pairs only look values up and no parse is repeated by pushdown."""
+    fields = F.col("fields") if keys is None else F.map_filter("fields", lambda k, _v: k.isin(keys))
+    return issues.withColumn("parsed", F.transform_values(fields, lambda _k, v: M.parse_milestone(v)))
+
+
+def scoped_pairs(issues: DataFrame, ruleset: RuleSet, every_milestone: bool = False) -> DataFrame:
     """Every in-scope (rule, issue row): ``(project matches AND and_filter) OR
     or_filter``, where a null result counts as false. Repeated issue rows give
-    repeated pairs; an issue passing both branches of a rule appears once."""
+    repeated pairs; an issue that passes both ways appears once per rule.
+
+    ``parsed`` holds the times of the milestones that rules measure, or of all
+    with ``every_milestone``."""
     texts = ruleset.texts
-    # Each milestone text is parsed once per issue row, before the join, so
-    # the pairs only look values up and no parse is repeated by pushdown.
-    issues = spread(issues).withColumn(
-        "parsed", F.transform_values("fields", lambda _k, v: M.parse_milestone(v)))
-    rules = broadcast_if_small(ruleset.rules)
-    main = issues.join(rules, _project_match()).where(_and_ok(texts))
+    issues = with_parsed(spread(issues), None if every_milestone else ruleset.field_keys)
     if not texts.or_texts:
-        return main
-    branches = [
-        issues.where(F.coalesce(F.expr(t), F.lit(False))).withColumn("_or_branch", F.lit(j))
-        for j, t in enumerate(texts.or_texts, start=1)
-    ]
-    or_issues = reduce(DataFrame.unionByName, branches)
-    or_rules = broadcast_if_small(ruleset.rules.where(F.col("or_idx").isNotNull()))
-    taken_by_main = F.coalesce(_project_match() & _and_ok(texts), F.lit(False))
-    extra = (or_issues.join(or_rules, F.col("_or_branch") == F.col("or_idx"))
-             .where(~taken_by_main).drop("_or_branch"))
-    return main.unionByName(extra)
+        return issues.join(broadcast_if_small(ruleset.rules), _project_match()).where(_and_ok(texts))
+
+    def ways(project: Column, met: list[Column]) -> Column:
+        return F.explode(F.array_compact(F.array(F.concat(F.lit("project "), F.upper(project)), *met)))
+
+    each = enumerate(texts.or_texts, start=1)
+    issues = issues.withColumn("_way", ways(F.col("project_key"), [F.when(F.expr(t), f"text {j}") for j, t in each]))
+    rules = ruleset.rules.withColumn("_rule_way", ways(F.col("program_key"), [F.concat(F.lit("text "), F.col("or_idx"))]))
+    by_project = F.coalesce(_project_match() & _and_ok(texts), F.lit(False))
+    return (issues.join(broadcast_if_small(rules), F.col("_way") == F.col("_rule_way"))
+            .where(F.col("_way").startswith("project ") == by_project).drop("_way", "_rule_way"))
 
 
 def with_outcomes(pairs: DataFrame, min_days: int = 5) -> DataFrame:

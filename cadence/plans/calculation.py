@@ -66,13 +66,18 @@ def ordered_spans(spark: SparkSession, root: str) -> tuple[DataFrame, spans.Rule
     return metrics.with_arrival(q, ruleset), ruleset
 
 
-def lead_time_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Flagship: per rule, least/greatest/average whole days, fastest and
-    slowest issue, and every contributing key in arrival order."""
+def metric_records(spark: SparkSession, root: str) -> DataFrame:
+    """``lead_time_metrics`` in no particular order, for jobs that go on with them."""
     q, _ = ordered_spans(spark, root)
     return metrics.summarize(q)
 
 
+def lead_time_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Flagship: per rule, least/greatest/average whole days, fastest and
+    slowest issue, and every contributing key in arrival order; rules ascending."""
+    return metrics.in_rule_order(metric_records(spark, root))
+
+
 def lead_time_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Each rule's full distribution of whole-day lead times."""
     return metrics.histogram(qualifying_spans(spark, root))

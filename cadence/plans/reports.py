@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.functions import milestones as M
 from cadence.operators import catalog, export, history, quality
 from cadence.plans import calculation
 from cadence.session import fresh_dir
@@ -104,7 +103,7 @@ def repeated_issue_rows(spark: SparkSession, root: str) -> DataFrame:
 def milestone_field_fill(spark: SparkSession, root: str) -> DataFrame:
     """Per project and milestone field, how often it is filled and readable."""
     t = Tables(spark, root)
-    return quality.milestone_field_fill(t.issues, t.fields, M.parse_milestone)
+    return quality.milestone_field_fill(t.issues, t.fields)
 
 
 def export_trains_json(spark: SparkSession, root: str) -> DataFrame:
@@ -119,7 +118,7 @@ def export_configs_json(spark: SparkSession, root: str) -> DataFrame:
 
 def export_metrics_json(spark: SparkSession, root: str) -> DataFrame:
     """The calculation's JSON hand-over document."""
-    return export.metrics_json(calculation.lead_time_metrics(spark, root))
+    return export.metrics_json(calculation.metric_records(spark, root))
 
 
 def export_train_history_json(spark: SparkSession, root: str,

@@ -37,7 +37,7 @@ def refresh_history(spark: SparkSession, root: str, snapshot_date: dt.date | Non
     """Resolve rules, compute metrics over all issues and append them as the
     snapshot of the day; any collision fails the job before it writes."""
     hs = open_store(spark, root, store)
-    m = calculation.lead_time_metrics(spark, root)
+    m = calculation.metric_records(spark, root)
     return append_snapshot(hs, Tables(spark, root).legacy, m, snapshot_date, "error")
 
 
@@ -60,7 +60,7 @@ def save_snapshot_skip(spark: SparkSession, root: str, snapshot_date: dt.date |
                        store: str | None = None) -> DataFrame:
     """Append the day's batch, leaving out records already saved that day."""
     hs = open_store(spark, root, store)
-    m = calculation.lead_time_metrics(spark, root)
+    m = calculation.metric_records(spark, root)
     return append_snapshot(hs, Tables(spark, root).legacy, m, snapshot_date, "skip")
 
 
@@ -69,7 +69,7 @@ def upsert_snapshot_job(spark: SparkSession, root: str, snapshot_date: dt.date |
     """Merge the day's batch, replacing that day's records of the same rule;
     returns the day's rows after the merge."""
     hs = open_store(spark, root, store)
-    m = calculation.lead_time_metrics(spark, root)
+    m = calculation.metric_records(spark, root)
     return upsert_snapshot(hs, Tables(spark, root).legacy, m, snapshot_date)
 
 
@@ -83,7 +83,7 @@ def snapshot_conflicts(spark: SparkSession, root: str,
     (by default the latest stored day)."""
     t = Tables(spark, root)
     day = snapshot_date or latest_stored_day(t.history)
-    batch = history_rows(calculation.lead_time_metrics(spark, root), day)
+    batch = history_rows(calculation.metric_records(spark, root), day)
     day_rows = t.history.where(F.col("snapshot_date") == F.lit(day))
     return conflicts(batch, day_rows)
 

@@ -76,22 +76,24 @@ def write_ingest(pages: DataFrame, issues_location: str, quarantine_location: st
 
 def completeness(pages: DataFrame) -> DataFrame:
     """Per extract: the total its first page reported against the pages and
-    issues that actually landed."""
-    d = distinct_pages(pages)
-    per_extract = d.groupBy("extract_id").agg(
-        F.min_by("project_key", F.struct("start_at", "fetched_at")).alias("project_key"),
-        F.min_by("total", F.struct("start_at", "fetched_at")).alias("expected_total"),
-        F.count(F.lit(1)).alias("pages"),
-        F.count(F.when(~F.col("decoded"), 1)).alias("bad_pages"),
-        F.sum(F.when(F.col("decoded"), F.size("doc.issues"))).alias("received"))
-    keys = (flatten(d).select("extract_id", "issue_key").where(F.col("issue_key").isNotNull())
-            .distinct().groupBy("extract_id").agg(F.count(F.lit(1)).alias("distinct_keys")))
-    return (per_extract.join(keys, "extract_id", "left")
-            .select("extract_id", "project_key", "expected_total", "pages", "bad_pages",
-                    F.coalesce("received", F.lit(0)).cast("long").alias("received"),
-                    F.coalesce("distinct_keys", F.lit(0)).cast("long").alias("distinct_keys"))
-            .withColumn("complete", (F.col("bad_pages") == 0)
-                        & (F.col("distinct_keys") == F.col("expected_total"))))
+    issues that actually landed. Bodies are decoded once: each page becomes one
+    row per issue key, the first of which stands for the page."""
+    landed = decode(pages).select(*PAGE_KEY, "project_key", "total", "decoded", F.col("doc.issues.key").alias("keys"))
+    rows = landed.dropDuplicates(PAGE_KEY).select(
+        "*", F.when(F.col("decoded"), F.size("keys")).otherwise(0).alias("size"),
+        F.posexplode_outer(F.when(F.col("decoded"), F.col("keys"))).alias("pos", "key"))
+    page = F.coalesce(F.col("pos"), F.lit(0)) == 0
+    per_key = rows.groupBy("extract_id", "key").agg(
+        F.min(F.struct("start_at", "fetched_at", "total", "project_key")).alias("first"),
+        F.count(F.when(page, 1)).alias("pages"),
+        F.count(F.when(page & ~F.col("decoded"), 1)).alias("bad_pages"),
+        F.sum(F.when(page, F.col("size")).otherwise(0)).alias("received"))
+    return (per_key.groupBy("extract_id").agg(
+        F.min("first").alias("first"), F.sum("pages").alias("pages"), F.sum("bad_pages").alias("bad_pages"),
+        F.sum("received").alias("received"), F.count("key").alias("distinct_keys"))
+        .select("extract_id", "first.project_key", F.col("first.total").alias("expected_total"), "pages",
+                "bad_pages", "received", "distinct_keys",
+                ((F.col("bad_pages") == 0) & (F.col("distinct_keys") == F.col("first.total"))).alias("complete")))
 
 
 def missing_pages(pages: DataFrame) -> DataFrame:

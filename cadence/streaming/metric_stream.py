@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence import schemas
+from cadence.functions import rule_text as RT
 from cadence.operators import catalog, metrics, spans
 from cadence.plans.calculation import MIN_DAYS
 from cadence.session import fresh_dir, list_dirs
@@ -25,9 +26,10 @@ SPAN_STORE_DROP = ["fields", "parsed", "start_raw", "end_raw", "outcome", "progr
                    "start_field_key", "end_field_key", "and_idx", "or_idx"]
 
 
-def _publish(spark: SparkSession, location: str, ruleset: spans.RuleSet):
+def _publish(spark: SparkSession, location: str, ruleset: spans.RuleSet, sorted_by: set[str]):
+    """``sorted_by`` names the issue columns that sort texts read; they stay."""
     def run(batch: DataFrame, epoch: int) -> None:
-        write_once(batch.drop(*SPAN_STORE_DROP), f"{location}/spans/batch={epoch:012d}",
+        write_once(batch.drop(*set(SPAN_STORE_DROP) - sorted_by), f"{location}/spans/batch={epoch:012d}",
                    f"{location}/_staging/spans-{epoch}")
         target = f"{location}/metrics/v={epoch:012d}"
         touched = [r.config_id for r in batch.select("config_id").distinct().collect()]
@@ -57,11 +59,12 @@ def start(spark: SparkSession, root: str, location: str, files_per_batch: int =
     resolved = catalog.resolve_configs(t.rules, t.trains, t.fields)
     probe = spark.createDataFrame([], schemas.ISSUES)
     ruleset = spans.prepare_rules(resolved, probe)
+    sorted_by = {c for text in ruleset.texts.order_texts for c in RT.referenced_columns(probe, text)}
     stream = read_stream(spark, root, "issues", files_per_batch)
     qualifying = spans.qualifying(spans.scoped_pairs(stream, ruleset), MIN_DAYS)
     w = (qualifying.writeStream.outputMode("append")
          .option("checkpointLocation", f"{location}/_checkpoints/metrics")
-         .foreachBatch(_publish(spark, location, ruleset)))
+         .foreachBatch(_publish(spark, location, ruleset, sorted_by)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 

@@ -5,6 +5,7 @@ import io
 
 from cadence.plans import calculation as C
 from cadence.sources.tables import Tables
+from tests import builders as B
 
 
 def _plan(df) -> str:
@@ -43,3 +44,14 @@ def test_silent_rules_are_exactly_the_rules_without_metrics(spark, sf001):
     for cid in with_metrics:
         f = funnel[cid]
         assert f.in_scope >= f.with_both >= f.parsed >= f.positive >= f.qualifying > 0
+
+
+def test_one_issue_scan_however_many_texts(spark, tmp_path):
+    rules = [B.rule(i, or_filter=f"priority = {i}") for i in range(1, 6)]
+    root = B.write_tables(spark, str(tmp_path), release_trains=[B.TRAIN_A], milestone_fields=B.FIELDS,
+                          lead_time_rules=rules, issues=B.EDGE_ISSUES)
+    spans = C.qualifying_spans(spark, root)
+    scans = [part.split("\n\n")[0] for part in _plan(spans).split(") Scan parquet")[1:]]
+    assert sum("issue_key" in part for part in scans) == 1
+    assert sorted(r.config_id for r in spans.where("issue_key = 'B-1'").collect()) == [3]
+    assert spans.where("issue_key = 'A-2'").count() == 5  # its project and a text, but one pair a rule
