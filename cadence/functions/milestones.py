@@ -79,3 +79,17 @@ def longer_than(duration: Column, min_days: int = 5) -> Column:
     """Strictly longer than ``min_days`` exact days (5 days is not, 5 days
     plus 1 ms is)."""
     return duration > F.make_dt_interval(F.lit(min_days))
+
+
+def exact_seconds(duration: Column) -> Column:
+    """A duration in seconds, to the microsecond. Sums of it don't overflow
+    as sums of intervals do after a million spans."""
+    def part(name: str) -> Column:
+        return F.extract(F.lit(name), duration)
+
+    return (part("DAY") * 86400 + part("HOUR") * 3600 + part("MINUTE") * 60 + part("SECOND")).cast("decimal(18,6)")
+
+
+def week_of(ts: Column) -> Column:
+    """The Monday of a wall-clock time's week."""
+    return F.trunc(ts.cast("date"), "week")

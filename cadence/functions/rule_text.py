@@ -135,3 +135,16 @@ def referenced_columns(issues: DataFrame, text: str) -> list[str]:
     """Issue columns a sort text reads: those without which it no longer
     analyses (analysis only, no job runs)."""
     return [c for c in issues.columns if not order_is_valid(issues.drop(c), text)]
+
+
+def columns_in_filters(issues: DataFrame, texts: CompiledTexts) -> list[str]:
+    """Issue columns that any filter text reads."""
+    filters = [F.expr(t) for t in texts.and_texts + texts.or_texts]
+    out = []
+    for c in issues.columns:
+        try:
+            with _quiet_analysis():
+                issues.drop(c).select(*filters).schema
+        except AnalysisException:
+            out.append(c)
+    return out

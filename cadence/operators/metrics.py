@@ -55,8 +55,13 @@ def with_arrival(spans: DataFrame, ruleset: RuleSet,
     return out.withColumn("arrival", F.struct("arrival_rank", *ties))
 
 
-def summarize(spans: DataFrame, with_issue_list: bool = True) -> DataFrame:
-    """One metric record per rule with at least one span.
+#: Truncated mean of whole days.
+AVERAGE = "CAST(sum(days) DIV count(1) AS INT)"
+
+
+def summarize(spans: DataFrame, with_issue_list: bool = True, by: tuple[str, ...] = ()) -> DataFrame:
+    """One metric record per rule with at least one span, or per rule and
+    value of the columns ``by``.
 
     minimum/maximum: least and greatest whole days; average: sum of days
     divided by the count, truncated; min/max_issue_key: first in arrival order
@@ -65,16 +70,16 @@ def summarize(spans: DataFrame, with_issue_list: bool = True) -> DataFrame:
     aggs = [
         F.min("days").cast("int").alias("minimum"),
         F.max("days").cast("int").alias("maximum"),
-        F.expr("CAST(sum(days) DIV count(1) AS INT)").alias("average"),
+        F.expr(AVERAGE).alias("average"),
         F.min_by("issue_key", F.struct("days", "arrival")).alias("min_issue_key"),
         F.min_by("issue_key", F.struct((-F.col("days")).alias("neg"), "arrival")).alias("max_issue_key"),
     ]
     if with_issue_list:
         aggs.append(F.transform(F.array_sort(F.collect_list("arrival")),
                                 lambda a: a["issue_key"]).alias("issues"))
-    out = spans.groupBy("art_id", "config_id").agg(*aggs)
+    out = spans.groupBy("art_id", "config_id", *by).agg(*aggs)
     cols = METRIC_COLUMNS if with_issue_list else METRIC_COLUMNS[:-1]
-    return out.select(*cols)
+    return out.select(*cols[:2], *by, *cols[2:])
 
 
 def in_rule_order(records: DataFrame, *then: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions import milestones as M
 from cadence.functions import rule_text as RT
-from cadence.session import broadcast_if_small, spread
+from cadence.session import broadcast_if_small
 
 OUTCOME_MISSING = "missing"
 OUTCOME_MALFORMED = "malformed"
@@ -62,6 +62,14 @@ def _and_ok(texts: RT.CompiledTexts) -> Column:
     return F.coalesce(RT.choose(F.col("and_idx"), texts.and_texts, F.lit(True)), F.lit(False))
 
 
+def current_rows(issues: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of each issue's current row: the one updated last, then
+    fetched last, then with the greatest ordinal."""
+    newest = F.max_by(F.struct(*columns), F.struct("updated_at", "fetched_at", "source_ordinal"))
+    return issues.groupBy("issue_key").agg(newest.alias("r")).select(
+        "issue_key", *[F.col("r")[c].alias(c) for c in columns if c != "issue_key"])
+
+
 def with_parsed(issues: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Add ``parsed``, the wall-clock times of the milestones under ``keys``, or
     of all. Each text is parsed once per issue row, before any join, so that
@@ -78,7 +86,7 @@ def scoped_pairs(issues: DataFrame, ruleset: RuleSet, every_milestone: bool = Fa
     ``parsed`` holds the times of the milestones that rules measure, or of all
     with ``every_milestone``."""
     texts = ruleset.texts
-    issues = with_parsed(spread(issues), None if every_milestone else ruleset.field_keys)
+    issues = with_parsed(issues, None if every_milestone else ruleset.field_keys)
     if not texts.or_texts:
         return issues.join(broadcast_if_small(ruleset.rules), _project_match()).where(_and_ok(texts))
 

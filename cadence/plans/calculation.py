@@ -6,12 +6,16 @@ returns a lazy DataFrame; nothing is collected except the rule texts.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions import milestones as M
+from cadence.functions import rule_text as RT
 from cadence.operators import catalog, metrics, spans
-from cadence.session import broadcast_if_small, fresh_dir
+from cadence.session import broadcast_if_small, fresh_dir, spread
 from cadence.sources.tables import Tables
 
 MIN_DAYS = 5
@@ -33,11 +37,31 @@ def _ruleset(t: Tables, issues: DataFrame) -> spans.RuleSet:
     return spans.prepare_rules(resolved, issues)
 
 
-def outcomes(spark: SparkSession, root: str) -> tuple[DataFrame, spans.RuleSet]:
+def outcomes(spark: SparkSession, root: str, every_milestone: bool = False) -> tuple[DataFrame, spans.RuleSet]:
+    """Every in-scope (rule, issue row) with its span, and the rules."""
     t = Tables(spark, root)
-    issues = t.issues
-    ruleset = _ruleset(t, issues)
-    return spans.with_outcomes(spans.scoped_pairs(issues, ruleset), MIN_DAYS), ruleset
+    ruleset = _ruleset(t, t.issues)
+    return spans.with_outcomes(spans.scoped_pairs(spread(t.issues), ruleset, every_milestone), MIN_DAYS), ruleset
+
+
+def current_outcomes(spark: SparkSession, root: str, *more_columns: str) -> DataFrame:
+    """``outcomes`` over each issue's current row alone. Only columns that are
+    asked for or that filter texts read take part."""
+    t = Tables(spark, root)
+    ruleset = _ruleset(t, t.issues)
+    read = {"project_key", "source_ordinal", *RT.columns_in_filters(t.issues, ruleset.texts), *more_columns}
+    if "fields" not in read:  # keep what rules measure
+        issues = t.issues.withColumn("fields", F.map_filter("fields", lambda k, _v: k.isin(ruleset.field_keys)))
+    else:
+        issues = t.issues
+    current = spans.current_rows(spread(issues), sorted(read | {"fields"}))
+    return spans.with_outcomes(spans.scoped_pairs(current, ruleset), MIN_DAYS)
+
+
+def last_fetch(issues: DataFrame) -> dt.datetime | None:
+    """When the newest issue row landed, as UTC wall-clock time."""
+    micros = issues.agg(F.max(F.unix_micros("fetched_at"))).first()[0]
+    return None if micros is None else dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
 
 
 def qualifying_spans(spark: SparkSession, root: str) -> DataFrame:
@@ -133,8 +157,6 @@ def malformed_milestones(spark: SparkSession, root: str, location: str | None =
 
 def invalid_rule_text(spark: SparkSession, root: str) -> DataFrame:
     """Rules whose filter or sort text cannot run against the issue table."""
-    from functools import reduce
-    from cadence.functions import rule_text as RT
     t = Tables(spark, root)
     rules = t.rules
     texts = RT.compile_texts(rules, t.issues)
@@ -150,7 +172,6 @@ def invalid_rule_text(spark: SparkSession, root: str) -> DataFrame:
 def silent_rules(spark: SparkSession, root: str) -> DataFrame:
     """Rules that produce no metric row, with the first reason that applies:
     no_train, no_field, bad_text, no_issues or no_span."""
-    from cadence.functions import rule_text as RT
     t = Tables(spark, root)
     issues = t.issues
     rules = t.rules
@@ -163,7 +184,7 @@ def silent_rules(spark: SparkSession, root: str) -> DataFrame:
     ruleset = _ruleset(t, issues)
     texts = RT.compile_texts(rules, issues)
     funnel = spans.rule_funnel(
-        spans.with_outcomes(spans.scoped_pairs(issues, ruleset), MIN_DAYS), ruleset)
+        spans.with_outcomes(spans.scoped_pairs(spread(issues), ruleset), MIN_DAYS), ruleset)
     checked = (rules.join(broadcast_if_small(trains), "art_id", "left")
                .join(broadcast_if_small(start_ok), "start_field_id", "left")
                .join(broadcast_if_small(end_ok), "end_field_id", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cadence.operators import catalog, metrics, spans
 from cadence.plans.calculation import MIN_DAYS
-from cadence.session import fresh_dir
+from cadence.session import fresh_dir, spread
 from cadence.sources import pages as P
 from cadence.sources.tables import Tables
 
@@ -42,7 +42,7 @@ def metrics_from_page_issues(spark: SparkSession, root: str, issues: DataFrame)
     t = Tables(spark, root)
     resolved = catalog.resolve_configs(t.rules, t.trains, t.fields)
     ruleset = spans.prepare_rules(resolved, issues, issues.select(*PAGE_TEXT_COLUMNS))
-    q = spans.qualifying(spans.scoped_pairs(issues, ruleset), MIN_DAYS)
+    q = spans.qualifying(spans.scoped_pairs(spread(issues), ruleset), MIN_DAYS)
     return metrics.summarize(metrics.with_arrival(q, ruleset, PAGE_TIES))
 
 
