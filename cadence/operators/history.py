@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.operators.metrics import fetch_day
+from cadence.session import broadcast_if_small
+
 CURRENT_COLUMNS = ["efficiency_id", "art_id", "config_id", "minimum", "maximum", "average",
                    "issue_keys", "min_issue_key", "max_issue_key", "snapshot_date"]
 
@@ -78,6 +81,16 @@ def trend(history: DataFrame) -> DataFrame:
             .withColumn("days_between", F.datediff("snapshot_date", "prev_date").cast("int")))
 
 
+def drift(history: DataFrame, share: float = 0.25) -> DataFrame:
+    """Snapshots whose average moved by more than ``share`` of the previous one
+    of the same train and rule; any move from 0 counts, with a null ``drift``."""
+    moves = trend(history.where(F.col("average").isNotNull()))
+    size = F.abs("prev_average")
+    return moves.where(F.abs("change") > share * size).select(
+        "efficiency_id", "art_id", "config_id", "snapshot_date", "average", "prev_efficiency_id", "prev_date",
+        "prev_average", (F.col("change") / F.nullif(size, F.lit(0))).alias("drift"))
+
+
 def gaps(history: DataFrame, max_gap_days: int = 7) -> DataFrame:
     """Stretches longer than ``max_gap_days`` between consecutive snapshot
     dates of a (train, rule)."""
@@ -122,3 +135,49 @@ def issue_changes(history: DataFrame) -> DataFrame:
         "efficiency_id", "art_id", "config_id", "snapshot_date", "prev_efficiency_id",
         *[F.when(has_prev, F.coalesce(F.col(c), F.lit(0))).cast("long").alias(c)
           for c in ("added", "removed", "kept")])
+
+
+def verify(history: DataFrame, rules: DataFrame, all_spans: DataFrame) -> DataFrame:
+    """Each snapshot against the spans whose issue rows had landed by its day
+    (``all_spans``, with ``fetched_at``).
+
+    What a snapshot should hold grows from day to day: its figures are running
+    ones over the days of a rule, and its keys are those that first landed by
+    then. So no day's key list is built; listed keys look up their first day."""
+    landed = all_spans.select("art_id", "config_id", "issue_key", "days", fetch_day().alias("day"))
+    first_days = landed.groupBy("config_id", "issue_key").agg(F.min("day").alias("day"))
+    days = (landed.groupBy("config_id", "day").agg(
+        F.min("art_id").alias("art"), F.min("days").alias("low"), F.max("days").alias("high"), F.sum("days").alias("days"),
+        F.count("*").alias("spans"), F.lit(0).cast("long").alias("keys"))
+        .unionByName(first_days.groupBy("config_id", "day").agg(F.count("*").alias("keys")), allowMissingColumns=True)
+        .unionByName(history.select("config_id", F.col("snapshot_date").alias("day")).distinct(), allowMissingColumns=True)
+        .groupBy("config_id", "day").agg(
+            F.min("art").alias("art"), F.min("low").alias("low"), F.max("high").alias("high"),
+            F.sum("days").alias("days"), F.sum("spans").alias("spans"), F.sum("keys").alias("keys")))
+    so_far = Window.partitionBy("config_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    records = days.select(
+        "config_id", F.col("day").alias("snapshot_date"), F.min("art").over(so_far).alias("right_art"),
+        F.min("low").over(so_far).alias("right_minimum"), F.max("high").over(so_far).alias("right_maximum"),
+        F.sum("days").over(so_far).alias("days"), F.sum("spans").over(so_far).alias("spans"), F.sum("keys").over(so_far).alias("keys"))
+    records = records.where("spans > 0").withColumn("right_average", F.expr("CAST(days DIV spans AS INT)"))
+
+    listed = membership(history).select("efficiency_id", "config_id", "snapshot_date", "issue_key").distinct()
+    found = listed.join(first_days, ["config_id", "issue_key"], "left").groupBy("efficiency_id").agg(
+        F.count("*").alias("listed"), F.count(F.when(F.col("day") <= F.col("snapshot_date"), 1)).alias("found"))
+
+    rule_ids = broadcast_if_small(rules.select("config_id", F.lit(True).alias("known")).distinct())
+    checked = (history.join(rule_ids, "config_id", "left").join(records, ["config_id", "snapshot_date"], "left")
+               .join(found, "efficiency_id", "left"))
+    record = F.col("spans").isNotNull() & F.col("known")
+    listed_n, found_n = F.coalesce("listed", F.lit(0)), F.coalesce("found", F.lit(0))
+    checked = checked.withColumn("unknown_keys", F.when(record, listed_n - found_n)).withColumn(
+        "missing_keys", F.when(record, F.col("keys") - found_n))
+    wrong = [~F.col(c).eqNullSafe(F.col(f"right_{c}")) for c in ("minimum", "maximum", "average")]
+    outcome = (F.when(F.col("known").isNull(), "no_rule").when(F.col("spans").isNull(), "no_record")
+               .when(~F.col("art_id").eqNullSafe(F.col("right_art")), "wrong_train")
+               .when(wrong[0] | wrong[1] | wrong[2], "figures")
+               .when((F.col("unknown_keys") != 0) | (F.col("missing_keys") != 0), "keys").otherwise("match"))
+    return checked.select(
+        "efficiency_id", "art_id", "config_id", "snapshot_date", outcome.alias("outcome"),
+        *[F.when(record, F.col(c)).alias(c) for c in ("right_minimum", "right_maximum", "right_average")],
+        "unknown_keys", "missing_keys")

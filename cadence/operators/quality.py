@@ -147,3 +147,17 @@ def milestone_field_fill(issues: DataFrame, fields: DataFrame) -> DataFrame:
     return (fill.join(rows, "project_key").join(broadcast_if_small(names), "field_key", "left")
             .select("project_key", "field_key", "field_name", "entries", "non_empty", "parsed",
                     "rows_in_project"))
+
+
+def history_outcomes(history: DataFrame, trains: DataFrame, rules: DataFrame) -> DataFrame:
+    """``history`` with the ``outcome`` of each row: 'no_train' or 'no_rule' for a
+    row without its train or rule, 'repeat' for all but the smallest id of a train,
+    rule and day, since the first save stands, else 'kept'."""
+    first = (history.where("config_id is not null").groupBy("art_id", "config_id", "snapshot_date")
+             .agg(F.min("efficiency_id").alias("efficiency_id")).select("efficiency_id", F.lit(True).alias("_first")))
+    known_trains = broadcast_if_small(trains.select("art_id", F.lit(True).alias("_train")).distinct())
+    known_rules = broadcast_if_small(rules.select("config_id", F.lit(True).alias("_rule")).distinct())
+    outcome = (F.when(F.col("_train").isNull(), "no_train").when(F.col("_rule").isNull(), "no_rule")
+               .when(F.col("_first").isNull(), "repeat").otherwise("kept"))
+    return (history.join(known_trains, "art_id", "left").join(known_rules, "config_id", "left")
+            .join(first, "efficiency_id", "left").select(*history.columns, outcome.alias("outcome")))

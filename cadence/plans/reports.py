@@ -7,8 +7,10 @@ returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadence.operators import catalog, export, history, quality
+from cadence.operators.spans import OUTCOME_QUALIFYING
 from cadence.plans import calculation
 from cadence.session import fresh_dir
 from cadence.sources.tables import Tables
@@ -60,6 +62,37 @@ def lead_time_trend(spark: SparkSession, root: str) -> DataFrame:
     return history.trend(Tables(spark, root).history)
 
 
+def rule_metric_drift(spark: SparkSession, root: str, share: float = 0.25) -> DataFrame:
+    """Snapshots whose average moved by more than ``share`` since the previous one."""
+    return history.drift(Tables(spark, root).history, share)
+
+
+def verify_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored snapshot against the issue rows landed by its day."""
+    t = Tables(spark, root)
+    pairs = calculation.outcomes(spark, root)[0]
+    return history.verify(t.history, t.rules, pairs.where(F.col("outcome") == OUTCOME_QUALIFYING))
+
+
+def repair_history(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Rebuild the stored history so that it meets its declared keys.
+
+    Writes the kept rows to ``<location>/history``, partitioned by snapshot date,
+    and all others with their outcome to ``<location>/quarantine``; returns every
+    row's outcome. The stored history is only read."""
+    t = Tables(spark, root)
+    location = location or fresh_dir(spark, "repaired-history")
+    judged = quality.history_outcomes(t.history, t.trains, t.rules)
+    # Sorted out once; both tables are written from the result.
+    work = fresh_dir(spark, "judged-history")
+    judged.write.partitionBy("outcome").parquet(work)
+    judged = spark.read.schema(judged.schema).parquet(work)
+    kept = judged.where("outcome = 'kept'").drop("outcome")
+    kept.repartition("snapshot_date").write.partitionBy("snapshot_date").parquet(f"{location}/history")
+    judged.where("outcome <> 'kept'").write.parquet(f"{location}/quarantine")
+    return judged.select("efficiency_id", "art_id", "config_id", "snapshot_date", "outcome")
+
+
 def history_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Stretches of more than a week without a snapshot, per train and rule."""
     return history.gaps(Tables(spark, root).history, 7)
