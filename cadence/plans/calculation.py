@@ -44,18 +44,17 @@ def outcomes(spark: SparkSession, root: str, every_milestone: bool = False) -> t
     return spans.with_outcomes(spans.scoped_pairs(spread(t.issues), ruleset, every_milestone), MIN_DAYS), ruleset
 
 
-def current_outcomes(spark: SparkSession, root: str, *more_columns: str) -> DataFrame:
+def current_outcomes(spark: SparkSession, root: str, *more_columns: str, every_milestone: bool = False) -> DataFrame:
     """``outcomes`` over each issue's current row alone. Only columns that are
     asked for or that filter texts read take part."""
     t = Tables(spark, root)
-    ruleset = _ruleset(t, t.issues)
-    read = {"project_key", "source_ordinal", *RT.columns_in_filters(t.issues, ruleset.texts), *more_columns}
-    if "fields" not in read:  # keep what rules measure
-        issues = t.issues.withColumn("fields", F.map_filter("fields", lambda k, _v: k.isin(ruleset.field_keys)))
-    else:
-        issues = t.issues
+    issues = t.issues
+    ruleset = _ruleset(t, issues)
+    read = {"project_key", "source_ordinal", *RT.columns_in_filters(issues, ruleset.texts), *more_columns}
+    if "fields" not in read and not every_milestone:  # only what rules measure
+        issues = issues.withColumn("fields", F.map_filter("fields", lambda k, _v: k.isin(ruleset.field_keys)))
     current = spans.current_rows(spread(issues), sorted(read | {"fields"}))
-    return spans.with_outcomes(spans.scoped_pairs(current, ruleset), MIN_DAYS)
+    return spans.with_outcomes(spans.scoped_pairs(current, ruleset, every_milestone), MIN_DAYS)
 
 
 def last_fetch(issues: DataFrame) -> dt.datetime | None:
