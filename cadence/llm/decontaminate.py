@@ -27,8 +27,14 @@ COMMON = 10
 #: Characters of items handled in one pass over the documents. More items take
 #: more passes, so what each task holds stays bounded.
 PASS_CHARS = 20_000_000
-#: An item is found when its alignment scores this share of its words.
+#: An item is found when its alignment scores this share of its words, and as
+#: many as this.
 LEAST_SHARE = 0.5
+LEAST_SCORE = 8
+#: Items of fewer words may be everyday phrases. They count only where all of one
+#: stands, and if one of their seeds comes at most once in so many documents.
+LONG = 13
+TELLING = 1000
 
 _WORD = re.compile(r"\w+")
 #: Characters of scripts that set no blanks between words: Thai, Lao, Burmese,
@@ -75,20 +81,25 @@ class Items(NamedTuple):
     item: np.ndarray
     place: np.ndarray
     sieve: np.ndarray
+    least: dict[int, float]  # the score from which an item is found
 
     @staticmethod
-    def of(words: dict[int, np.ndarray], common: dict[int, int] | None = None) -> Items:
-        rows = []
+    def of(words: dict[int, np.ndarray], common: dict[int, int] | None = None, documents: int = 0) -> Items:
+        """``common`` tells how often the ``documents`` hold each seed."""
+        rows, least = [], {}
         for i, units in words.items():
             grams = _grams(units) if len(units) >= SEED else []
             counts = [(common or {}).get(int(g), 0) for g in grams]
             limit = COMMON * max(1, float(np.median(counts))) if counts else 0
+            least[i] = max(LEAST_SHARE * len(units), LEAST_SCORE)
+            if len(units) < LONG:
+                least[i] = len(units) if counts and min(counts) * TELLING <= documents else np.inf
             rows += [(int(g), i, k) for k, (g, n) in enumerate(zip(grams, counts)) if n <= limit]
         rows.sort()
         seed = np.array([r[0] for r in rows], np.uint64)
         sieve = np.zeros(1 << 22, bool)
         sieve[seed & np.uint64(len(sieve) - 1)] = True
-        return Items(words, seed, np.array([r[1] for r in rows], np.int64), np.array([r[2] for r in rows], np.int64), sieve)
+        return Items(words, seed, np.array([r[1] for r in rows], np.int64), np.array([r[2] for r in rows], np.int64), sieve, least)
 
     def hits(self, grams: np.ndarray) -> np.ndarray:
         """Places of ``grams`` that are seeds."""
@@ -108,7 +119,7 @@ class Items(NamedTuple):
                 near[int(self.item[k])].add(int(at - self.place[k]))
         for i, starts in near.items():
             item, best, done = self.words[i], (0, 0, 0), -1
-            n, held = len(item), None
+            n, least, held = len(item), self.least[i], None
             for start in sorted(starts):
                 if start + n <= done:  # within what was aligned last
                     continue
@@ -116,11 +127,11 @@ class Items(NamedTuple):
                 done = z
                 held = held or Counter(item.tolist())
                 # No alignment scores more than the words both sides share.
-                if sum((held & Counter(units[a:z].tolist())).values()) < LEAST_SHARE * n:
+                if sum((held & Counter(units[a:z].tolist())).values()) < least:
                     continue
                 score, end = align(item, units[a:z])
                 best = max(best, (score, a + max(0, end - n), a + end), key=lambda b: b[0])
-            if best[0] >= LEAST_SHARE * n:
+            if best[0] >= least:
                 yield i, *best
 
 
@@ -131,7 +142,9 @@ def find_items(df: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col
     where it lies (about, as edits shift them).
 
     Items of under three words, null ones too, can't be told from chance and
-    are not sought. Items with equal ids are sought each, and told under that id.
+    are not sought; those of under ``LONG`` words only where the documents are
+    enough to tell that they are no everyday phrases. A null document holds no
+    item. Items with equal ids are sought each, and told under that id.
     Repeated documents are told each.
     """
     docs = texts(df, id_col, text_col)
@@ -163,7 +176,7 @@ def _find(docs: DataFrame, rows: list[tuple[int, str]]) -> DataFrame:
         yield pa.record_batch([pa.array(seen.keys(), pa.int64()), pa.array(seen.values(), pa.int64())], ["seed", "n"])
 
     counts = docs.mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).collect()
-    rare = spark.sparkContext.broadcast(Items.of(words, {r.seed % 2 ** 64: r.n for r in counts}))
+    rare = spark.sparkContext.broadcast(Items.of(words, {r.seed % 2 ** 64: r.n for r in counts}, docs.count()))
 
     def find(batches):
         for batch in batches:

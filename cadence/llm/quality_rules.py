@@ -26,12 +26,14 @@ STOP_WORDS = (
 
 
 class Rule(NamedTuple):
-    """A document breaks the rule when ``figure`` is outside the bounds."""
+    """A document breaks the rule when ``figure`` is outside the bounds. It is
+    rejected when the weights of its broken rules reach one."""
 
     name: str
     figure: str
     least: float | None = None
     most: float | None = None
+    weight: float = 1
 
 
 #: Bounds in the range that published web-corpus filters use.
@@ -40,7 +42,10 @@ RULES = (
     Rule("repetition", "repeat_share", most=0.3),
     Rule("word_length", "mean_word_chars", 2.5, 12),
     Rule("symbols", "symbols_per_word", most=0.1),
-    Rule("stop_words", "stop_word_share", least=0.005),
+    # Texts in other languages hold none of the words either, so this takes a second doubt.
+    Rule("stop_words", "stop_word_share", least=0.005, weight=0.5),
+    Rule("some_symbols", "symbols_per_word", most=0.05, weight=0.5),
+    Rule("some_repetition", "repeat_share", most=0.15, weight=0.5),
     Rule("repeated_lines", "dup_line_share", most=0.3),  # of the text, as one short line says little
     Rule("cut_lines", "ellipsis_line_share", most=0.3),
     Rule("bullets", "bullet_line_share", most=0.9),
@@ -124,6 +129,12 @@ def broken_rules(rules: tuple[Rule, ...] = RULES) -> Column:
     return F.array_compact(F.array(*map(breaks, rules)))
 
 
+def rejected(rules: tuple[Rule, ...] = RULES) -> Column:
+    """Whether the ``broken_rules`` weigh enough."""
+    weights = F.create_map(*[F.lit(x) for r in rules for x in (r.name, float(r.weight))])
+    return F.aggregate("broken_rules", F.lit(0.0), lambda a, name: a + weights[name]) >= 1
+
+
 def judge_quality(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """One row per input row: its figures, ``broken_rules`` and ``kept``.
@@ -132,19 +143,19 @@ def judge_quality(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows are judged each on their own; other columns are not read.
     """
     judged = text_figures(texts(df, id_col, text_col)).withColumn("broken_rules", broken_rules(rules))
-    return judged.withColumn("kept", F.size("broken_rules") == 0)
+    return judged.withColumn("kept", ~rejected(rules))
 
 
 def keep_good(df: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The rows of ``df`` whose text breaks no rule, as they are. Rows are
-    filtered where they lie, without a join.
+    """The rows of ``df`` that no rules reject, as they are; a null text is
+    rejected as an empty one. Rows are filtered where they lie, without a join.
 
     The choice is made by ``inline``: Spark would move a plain filter below
     the figures and split each text anew for every figure it names.
     """
     rows = df.select(F.struct("*").alias("row"), F.coalesce(df[text_col], F.lit("")).alias("text"))
-    good = F.size(broken_rules(rules)) == 0
-    return text_figures(rows).select(F.inline(F.when(good, F.array("row"))))
+    judged = text_figures(rows).select("row", broken_rules(rules).alias("broken_rules"))
+    return judged.select(F.inline(F.when(~rejected(rules), F.array("row"))))
 
 
 def document_quality(spark: SparkSession, tables_root: str) -> DataFrame:

@@ -132,18 +132,38 @@ def _ordinary(token: str, ratio: dict[str, float], mean: float, var: float) -> f
     return _upper_tail((sum(map(ratio.get, token)) - len(token) * mean) / math.sqrt(len(token) * var))
 
 
+def _encoding(token: str) -> str | None:
+    return next((name for name, alphabet in ENCODINGS if set(token) <= set(alphabet)), None)
+
+
+def _parts(token: str) -> list[tuple[int, str]]:
+    """What to test of a token, and where in it: all of it where an encoding
+    holds it. Else names and a key are joined, as in ``my-app/v1/KEY``: the parts
+    between slashes or, if none is long, between dashes."""
+    if _encoding(token):
+        return [(0, token)]
+    for separators in ("[^/]+", "[^-_]+"):
+        parts = [(m.start(), m[0]) for m in re.finditer(separators, token)]
+        if any(len(part) >= 20 and _encoding(part) for _, part in parts):
+            break
+    return parts
+
+
 def random_spans(text: str) -> list[Span]:
     """Tokens that pass for random and, by the Benjamini-Hochberg procedure
     over all tokens of the text, not for ordinary text."""
     tests = []
     for m in TOKEN.finditer(text):
-        token = m[0].rstrip("=")
-        name = next((name for name, alphabet in ENCODINGS if set(token) <= set(alphabet)), None)
-        if name and len(token) >= 20 and any(map(str.isdigit, token)) and any(map(str.isalpha, token)):
-            alphabet, *model = _MODELS[name]
-            tests.append((_ordinary(token, *model), Span(*m.span(), "random"), token, alphabet))
-        else:
-            tests.append((1.0, None, "", ""))
+        whole = m[0].rstrip("=")
+        for at, token in _parts(whole):
+            name = _encoding(token)
+            if name and len(token) >= 20 and any(map(str.isdigit, token)) and any(map(str.isalpha, token)):
+                start = m.start() + at
+                end = m.end() if at + len(token) == len(whole) else start + len(token)
+                alphabet, *model = _MODELS[name]
+                tests.append((_ordinary(token, *model), Span(start, end, "random"), token, alphabet))
+            else:
+                tests.append((1.0, None, "", ""))
     tests.sort(key=lambda t: t[0])
     accepted = max((i for i, t in enumerate(tests, 1) if t[0] <= FALSE_DISCOVERIES * i / len(tests)), default=0)
     return [span for _, span, token, alphabet in tests[:accepted]

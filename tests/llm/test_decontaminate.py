@@ -42,7 +42,6 @@ def test_planted_items_are_found_and_others_left(spark, monkeypatch):
         rows.append((d, ", ".join(text)))
     tests = spark.createDataFrame([*enumerate(items), (97, None), (98, "of the"), (99, "of the and")], "item_id long, text string")
     df = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, score int")
-    want.add((1002, 99))
     for chars in (10 ** 7, 3000):  # the second takes several passes
         monkeypatch.setattr(D, "PASS_CHARS", chars)
         assert {(r.doc_id, r.item_id) for r in D.find_items(df, tests).collect()} == want
@@ -64,3 +63,18 @@ def test_items_in_scripts_without_blanks(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     tests = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in D.find_items(df, tests).collect()} == {(0, 0), (1, 1), (2, 2)}
+
+
+def test_everyday_phrases_are_no_test_items(spark):
+    # Made-up items and documents.
+    plain = "It was one of the best days of the year and we went to the sea in the morning"
+    phrases = ["What is one of the", "Which of the best days are long", "one of the best days of the year", "we went to the sea"]
+    telling = "Who first crossed lake Ombrizel alone"
+    long = " ".join(f"q{i}" for i in range(16))
+    edited = long.replace("q5 ", "").replace("q11", "other")
+    rows = [(i, f"{plain} {i}") for i in range(2000)] + [(5000, f"Quiz. {telling}? Nobody knows"), (5001, f"Before {edited} after")]
+    tests = spark.createDataFrame([*enumerate([*phrases, telling, long])], "item_id long, text string")
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert {(r.doc_id, r.item_id) for r in D.find_items(df, tests).collect()} == {(5000, 4), (5001, 5)}
+    few = df.where("doc_id < 3 or doc_id >= 5000")  # too few to tell a phrase
+    assert {(r.doc_id, r.item_id) for r in D.find_items(few, tests).collect()} == {(5001, 5)}

@@ -68,3 +68,25 @@ def test_no_python_in_the_plan(spark):
     df = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     plan = Q.judge_quality(df)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Exchange" not in plan
+
+
+def test_clean_texts_in_other_languages_are_kept(spark):
+    # Made-up texts.
+    texts = ["Wczoraj rano poszliśmy razem nad rzekę, żeby zobaczyć stare łodzie. Pogoda była piękna, a woda spokojna jak nigdy "
+             "przedtem. Dzieci bawiły się przy brzegu, podczas gdy dziadek opowiadał historie sprzed wielu lat.",
+             "Dün sabah eski tekneleri görmek için birlikte nehre gittik. Hava güzeldi, su her zamankinden daha sakindi. Çocuklar kıyıda "
+             "oynarken dedem yıllar önce yaşanmış hikâyeler anlattı ve hepimiz onu dinledik.",
+             "Вчера утром мы вместе пошли к реке, чтобы посмотреть старые лодки. Погода была прекрасная, вода спокойная как никогда. "
+             "Дети играли у берега, пока дедушка рассказывал истории многолетней давности.",
+             "qwrt# zxcv plkj* mnbv$ " * 3 + " ".join(f"hjkl{i}%" if i % 9 == 0 else f"tyui{i}" for i in range(40))]
+    df = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert [r.kept for r in Q.judge_quality(df).orderBy("doc_id").collect()] == [True, True, True, False]
+    assert sorted(r.doc_id for r in Q.keep_good(df).collect()) == [0, 1, 2]
+
+
+def test_documents_match_a_plain_count(spark, tmp_path):
+    spark.createDataFrame([*enumerate(TEXTS)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    for r in Q.document_quality(spark, str(tmp_path)).collect():
+        n, *others, repeats = brute(TEXTS[r.doc_id])
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (n, *others, repeats)
+        assert r.base_failed == (n < 20 or 100 * repeats > 30 * n) and not (r.base_failed and r.kept)
