@@ -16,6 +16,7 @@ A shard is what one task wrote: a range of documents.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -60,28 +61,60 @@ def from_planes(planes: list[bytes], n: int, by_bit: bool) -> np.ndarray:
     return np.ascontiguousarray(np.stack(rows, 1).astype(np.uint8)).view("<u4").ravel()
 
 
+_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+_MARK = np.array([chr(b) in string.punctuation for b in range(256)])
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Blanks after a visible ASCII character or a two-byte letter: there the
-    tokenizer's own pattern always starts a new word."""
+    """Blanks after a visible ASCII character or a two-byte letter, and ASCII
+    punctuation after a Latin letter: there the tokenizer's own pattern always
+    starts a new word."""
     starts = data == 32
     before, lead = data[:-1], np.append(0, data[:-2])
     starts[1:] &= (before > 32) & (before < 127) | (before >= 128) & (lead >= 0xC3) & (lead < 0xE0)
+    # U+00C0 to U+024F are letters but for the signs of multiplication and division.
+    latin = (before >= 128) & (lead >= 0xC3) & (lead <= 0xC9) & ~((lead == 0xC3) & ((before == 0x97) | (before == 0xB7)))
+    starts[1:] |= _MARK[data[1:]] & (_LETTER[before] | latin)
     return starts
 
 
+def _byte_names() -> dict[int, int]:
+    """The characters by which a byte-level vocabulary names bytes: visible ones
+    of Latin-1 stand for themselves, all others follow from 256 on."""
+    hidden = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b != 0xAD)]
+    return {b: 256 + i for i, b in enumerate(hidden)}
+
+
 @lru_cache(maxsize=2)
 def _encoder(tokenizer_file: str) -> WordEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    return WordEncoder(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)],
-                       _word_starts)
+    model, names = tokenizer.model, _byte_names()
+    blank = chr(names[32])
+
+    def encode(words: list[str]) -> list[list[int]]:
+        """A blank and Latin letters are one word to the tokenizer's pattern and
+        go to its model at once; the rest is left to the pattern."""
+        out: list = [None] * len(words)
+        rest = []
+        for i, w in enumerate(words):
+            if w[:1] == " " and w[1:].isalpha() and (w.isascii() or max(w) < "\u0250"):
+                named = blank + w[1:] if w.isascii() else w.encode().decode("latin-1").translate(names)
+                out[i] = [t.id for t in model.tokenize(named)]
+            else:
+                rest.append(i)
+        for i, e in zip(rest, tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)):
+            out[i] = e.ids
+        return out
+
+    return WordEncoder(encode, _word_starts)
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int):
     """Document ids, their ids in a row, and the borders between them."""
     for batch in batches:
-        for at in range(0, len(batch), 500):
-            part = batch.slice(at, 500)
+        for at in range(0, len(batch), 2000):
+            part = batch.slice(at, 2000)
             yield np.array(part["doc_id"].to_pylist(), object), *_encoder(tokenizer_file).ids(part["text"], end_id)
 
 

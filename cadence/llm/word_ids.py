@@ -8,6 +8,7 @@ batch is encoded once, and the rest is array work.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,11 @@ class WordEncoder:
             found[i] = self.old.get(words[i])
         unseen = [i for i in gaps if found[i] is None]
         if unseen:
-            for i, ids in zip(unseen, self.encode([words[i].decode() for i in unseen])):
-                found[i] = np.array(ids, np.int32).tobytes()
+            ids = self.encode([words[i].decode() for i in unseen])
+            packed = np.fromiter(chain.from_iterable(ids), np.int32).tobytes()
+            ends = list(accumulate(map(len, ids), initial=0))
+            for i, a, z in zip(unseen, ends, ends[1:]):
+                found[i] = packed[4 * a:4 * z]
         self.new.update((words[i], found[i]) for i in gaps if len(words[i]) <= 64)
         if len(self.new) > self.size:
             self.old, self.new = self.new, {}
@@ -47,18 +51,18 @@ class WordEncoder:
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[:rows[-1]]
         starts = np.flatnonzero(self.starts(data[rows[0]:])) + rows[0]
         # Each text also opens an empty word of its own, which takes the end id.
-        cuts = np.concatenate([starts, rows[:-1], rows[1:]])
-        is_end = np.repeat([0, 0, 1], [len(starts), n, n])
-        text_of = np.concatenate([np.searchsorted(rows, starts, "right") - 1, np.arange(n), np.arange(n)])
-        order = np.lexsort((is_end, cuts, text_of))
-        cuts, is_end = cuts[order], is_end[order]
+        before = np.searchsorted(starts, rows)
+        opening, ending = before[:-1] + 2 * np.arange(n), before[1:] + 2 * np.arange(n) + 1
+        cuts = np.full(len(starts) + 2 * n, -1, np.int64)
+        cuts[opening], cuts[ending] = rows[:-1], rows[1:]
+        cuts[cuts < 0] = starts
         words = pa.LargeBinaryArray.from_buffers(
             pa.large_binary(), len(cuts),
-            [None, pa.py_buffer(np.append(cuts, rows[-1]).astype(np.int64)), texts.buffers()[2] or pa.py_buffer(b"")])
+            [None, pa.py_buffer(np.append(cuts, rows[-1])), texts.buffers()[2] or pa.py_buffer(b"")])
         coded = words.dictionary_encode()
         which = coded.indices.to_numpy().astype(np.int64)
         found = self._words(coded.dictionary.to_pylist())
-        which[is_end == 1] = len(found)
+        which[ending] = len(found)
         found.append(np.array([end_id], np.int32).tobytes())
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         packed = np.frombuffer(b"".join(found), np.int32)
@@ -66,4 +70,4 @@ class WordEncoder:
         many = sizes[which]
         to = np.cumsum(many)
         ids = packed[np.repeat(first[which] - (to - many), many) + np.arange(to[-1] if n else 0)]
-        return ids, np.concatenate([[0], to[is_end == 1]])
+        return ids, np.concatenate([[0], to[ending]])

@@ -1,9 +1,11 @@
 """Token files: an exact round trip against the tokenizers library."""
 
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -45,3 +47,13 @@ def test_documents(spark, sf0001):
     want = [(i, s, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
             for i, s, ids in expected(sorted(zip(table["doc_id"], table["text"])))]
     assert sorted(map(tuple, T.document_tokens(spark, sf0001).collect())) == want
+
+
+def test_words_are_cut_only_where_the_tokenizer_cuts():
+    rng = random.Random(8)
+    bits = [" ", " ", "  ", "\n", "ab", "The", "é", "ß", "×", "÷", "ǆ", "ɐ", "1", "'s", "'", ",", ".", "!?", "#", "́", "\x1c", "\xa0", "語", "😀"]
+    made = ["".join(rng.choices(bits, k=rng.randrange(12))) for _ in range(20_000)]  # made-up texts
+    ids, borders = T._encoder(FILE).ids(pa.array(made), 2)
+    plain = Tokenizer.from_file(FILE).encode_batch_fast(made, add_special_tokens=False)
+    for text, want, a, z in zip(made, plain, borders, borders[1:]):
+        assert ids[a:z].tolist() == [*want.ids, 2], repr(text)
