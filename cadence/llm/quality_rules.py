@@ -43,9 +43,9 @@ RULES = (
     Rule("word_length", "mean_word_chars", 2.5, 12),
     Rule("symbols", "symbols_per_word", most=0.1),
     # Texts in other languages hold none of the words either, so this takes a second doubt.
-    Rule("stop_words", "stop_word_share", least=0.005, weight=0.5),
-    Rule("some_symbols", "symbols_per_word", most=0.05, weight=0.5),
-    Rule("some_repetition", "repeat_share", most=0.15, weight=0.5),
+    Rule("stop_words", "stop_word_share", least=0.005, weight=0.75),
+    Rule("some_symbols", "symbols_per_word", most=0.05, weight=0.25),
+    Rule("some_repetition", "repeat_share", most=0.15, weight=0.25),
     Rule("repeated_lines", "dup_line_share", most=0.3),  # of the text, as one short line says little
     Rule("cut_lines", "ellipsis_line_share", most=0.3),
     Rule("bullets", "bullet_line_share", most=0.9),
