@@ -1,6 +1,8 @@
 import os
 import tempfile
 
+import pytest
+
 from cadence import schemas
 from cadence.plans import calculation as C
 from cadence.sources import pages as P
@@ -48,3 +50,20 @@ def test_page_stream_equals_batch_ingest(spark, sf001):
     got = page_stream.stream_ingest_pages(spark, root, tempfile.mkdtemp(prefix="cadence-pout-"))
     want = P.ingest(Tables(spark, sf001).pages)
     assert spark_rows(got.select(*P.ISSUE_COLUMNS)) == spark_rows(want)
+
+
+@pytest.mark.parametrize("table,job,batch", [
+    ("issues", metric_stream.stream_lead_time_metrics, lambda spark, root: C.lead_time_metrics(spark, root)),
+    ("issues", issue_state.stream_latest_issue_state, lambda spark, root: issue_state.latest_versions(Tables(spark, root).issues)),
+    ("search_pages", page_stream.stream_ingest_pages, lambda spark, root: P.ingest(Tables(spark, root).pages)),
+], ids=["metrics", "state", "pages"])
+def test_a_stopped_stream_goes_on_where_it_was(spark, sf0001, tmp_path, table, job, batch):
+    root, place = _flat_copy(spark, sf0001, table, 3), str(tmp_path)
+    landed = os.path.join(root, f"{table}.parquet")
+    *_, late = sorted(os.listdir(landed))
+    os.rename(os.path.join(landed, late), os.path.join(root, late))
+    early = spark_rows(job(spark, root, place))
+    assert early == spark_rows(batch(spark, root))
+    os.rename(os.path.join(root, late), os.path.join(landed, late))
+    spark.catalog.clearCache()
+    assert spark_rows(job(spark, root, place)) == spark_rows(batch(spark, sf0001)) != early
