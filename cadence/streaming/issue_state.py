@@ -6,7 +6,8 @@ A streaming aggregation keeps, per issue key, the version with the greatest
 a late or repeated version never replaces a newer one. Each micro-batch's
 changed keys are upserted into the state table: the table is a set of
 per-batch update folders, each written once, and reading it keeps, per key,
-the row from the newest batch.
+the row from the newest batch. Now and then all folders so far are merged into
+one, and reading starts from the newest of these.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.session import fresh_dir
+from cadence.session import fresh_dir, list_dirs
 from cadence.streaming.common import read_stream, write_once
 
 STATE_COLUMNS = ["issue_key", "project_key", "source_ordinal", "issue_type", "status",
@@ -30,17 +31,26 @@ def latest_versions(issues: DataFrame) -> DataFrame:
             .select(*[F.col(f"r.{c}").alias(c) for c in STATE_COLUMNS]))
 
 
-def _upsert(location: str):
+#: Batches between two merges.
+MERGE_EVERY = 20
+
+
+def _upsert(spark: SparkSession, location: str):
     def run(batch: DataFrame, epoch: int) -> None:
         write_once(batch.withColumn("batch_id", F.lit(epoch).cast("long")),
                    f"{location}/updates/batch={epoch:012d}",
                    f"{location}/_staging/{epoch}")
+        if epoch % MERGE_EVERY == MERGE_EVERY - 1:
+            write_once(read_state(spark, location).withColumn("batch_id", F.lit(epoch).cast("long")),
+                       f"{location}/merged/batch={epoch:012d}", f"{location}/_staging/merged-{epoch}")
     return run
 
 
 def read_state(spark: SparkSession, location: str) -> DataFrame:
     """The state table: per key, the row of the newest batch that changed it."""
-    updates = spark.read.parquet(f"{location}/updates")
+    merged = max(list_dirs(spark, f"{location}/merged"), default="")
+    folders = [f"{location}/updates/{b}" for b in list_dirs(spark, f"{location}/updates") if b > merged]
+    updates = spark.read.parquet(*folders, *([f"{location}/merged/{merged}"] if merged else []))
     row = F.struct(*[F.col(c) for c in STATE_COLUMNS])
     return (updates.groupBy("issue_key").agg(F.max_by(row, "batch_id").alias("r"))
             .select(*[F.col(f"r.{c}").alias(c) for c in STATE_COLUMNS]))
@@ -51,7 +61,7 @@ def start(spark: SparkSession, root: str, location: str, files_per_batch: int =
     stream = latest_versions(read_stream(spark, root, "issues", files_per_batch))
     w = (stream.writeStream.outputMode("update")
          .option("checkpointLocation", f"{location}/_checkpoints/state")
-         .foreachBatch(_upsert(location)))
+         .foreachBatch(_upsert(spark, location)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 

@@ -1,12 +1,14 @@
 """Per-rule lead-time metrics maintained as issue rows land.
 
 Each micro-batch of landed issue rows is joined with the static, broadcast
-rules into qualifying spans (a stateless stream-static join), and the spans
-are appended, once per batch, to a span table. The metrics of the rules the
-batch touched are then recomputed from that table (arrival order is fixed by
-the rows' values, never by batch order) and a new version of the metrics
-table is published. A replayed batch finds its span folder already written
-and only republishes.
+rules into qualifying spans (a stateless stream-static join). The batch is
+summed per rule and merged with the sums stored so far, so earlier spans are not
+read again; a tie or the place of a key is decided by the rows' values, never by
+batch order. Only for rules with a sort text, whose order needs all rows at once,
+are spans kept, and those of the rules that a batch touched are sorted anew.
+
+Every table is written once per batch, from the version before it, so a
+replayed batch counts nothing twice.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from cadence import schemas
 from cadence.functions import rule_text as RT
 from cadence.operators import catalog, metrics, spans
 from cadence.plans.calculation import MIN_DAYS
-from cadence.session import fresh_dir, list_dirs
+from cadence.session import broadcast_if_small, fresh_dir, list_dirs
 from cadence.sources.tables import Tables
 from cadence.streaming.common import read_stream, write_once
 
@@ -26,31 +28,70 @@ SPAN_STORE_DROP = ["fields", "parsed", "start_raw", "end_raw", "outcome", "progr
                    "start_field_key", "end_field_key", "and_idx", "or_idx"]
 
 
+def _sums(spans_of_rules: DataFrame) -> DataFrame:
+    """What can be merged: per rule its extremes with their issues, the days and
+    number of spans, and all keys with what orders them."""
+    arrival = F.struct("source_ordinal", "issue_key")
+    return spans_of_rules.groupBy("art_id", "config_id").agg(
+        F.min(F.struct("days", arrival.alias("arrival"))).alias("low"),
+        F.min(F.struct((-F.col("days")).alias("less"), arrival.alias("arrival"))).alias("high"),
+        F.sum("days").alias("days"), F.count("*").alias("spans"), F.collect_list(arrival).alias("keys"))
+
+
+def _merged(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("art_id", "config_id").agg(
+        F.min("low").alias("low"), F.min("high").alias("high"), F.sum("days").alias("days"), F.sum("spans").alias("spans"),
+        F.flatten(F.collect_list("keys")).alias("keys"))
+
+
+def _records(sums: DataFrame) -> DataFrame:
+    return sums.select(
+        "art_id", "config_id", F.col("low.days").alias("minimum"), (-F.col("high.less")).alias("maximum"),
+        F.expr("CAST(days DIV spans AS INT)").alias("average"), F.col("low.arrival.issue_key").alias("min_issue_key"),
+        F.col("high.arrival.issue_key").alias("max_issue_key"),
+        F.transform(F.array_sort("keys"), lambda k: k["issue_key"]).alias("issues"))
+
+
+def _newest(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
+    """The newest version in ``folder``, of those older than batch ``before``."""
+    versions = sorted(v for v in list_dirs(spark, folder) if v.startswith("v=") and (before is None or int(v[2:]) < before))
+    return f"{folder}/{versions[-1]}" if versions else None
+
+
 def _publish(spark: SparkSession, location: str, ruleset: spans.RuleSet, sorted_by: set[str]):
     """``sorted_by`` names the issue columns that sort texts read; they stay."""
+    def next_version(name: str, epoch: int, rows: DataFrame) -> DataFrame:
+        path = f"{location}/{name}/v={epoch:012d}"
+        write_once(rows, path, f"{location}/_staging/{name}-{epoch}")
+        return spark.read.schema(rows.schema).parquet(path)
+
     def run(batch: DataFrame, epoch: int) -> None:
-        write_once(batch.drop(*set(SPAN_STORE_DROP) - sorted_by), f"{location}/spans/batch={epoch:012d}",
-                   f"{location}/_staging/spans-{epoch}")
-        target = f"{location}/metrics/v={epoch:012d}"
-        touched = [r.config_id for r in batch.select("config_id").distinct().collect()]
-        previous = latest_metrics(spark, location)
-        if not touched and previous is not None:
-            return
-        all_spans = spark.read.parquet(f"{location}/spans").drop("batch")
-        fresh = metrics.summarize(metrics.with_arrival(
-            all_spans.where(F.col("config_id").isin(touched)), ruleset))
-        kept = (previous.where(~F.col("config_id").isin(touched))
-                if previous is not None else spark.createDataFrame([], schemas.METRICS))
-        write_once(kept.unionByName(fresh), target, f"{location}/_staging/metrics-{epoch}")
+        sums = _sums(batch.where("order_idx is null"))
+        old = _newest(spark, f"{location}/sums", epoch)
+        if old:
+            sums = _merged(spark.read.schema(sums.schema).parquet(old).unionByName(sums))
+        records = _records(next_version("sums", epoch, sums))
+        if ruleset.texts.order_texts:
+            in_order = batch.where("order_idx is not null").drop(*set(SPAN_STORE_DROP) - sorted_by)
+            write_once(in_order, f"{location}/spans/batch={epoch:012d}", f"{location}/_staging/spans-{epoch}")
+            stored = spark.read.schema(in_order.schema).parquet(f"{location}/spans")
+            touched = [r.config_id for r in in_order.select("config_id").distinct().collect()]
+            if touched:
+                anew = metrics.summarize(metrics.with_arrival(stored.where(F.col("config_id").isin(touched)), ruleset))
+                records = records.unionByName(anew)
+            old = _newest(spark, f"{location}/metrics", epoch)
+            if old:
+                with_text = ruleset.rules.where("order_idx is not null").select("config_id")
+                kept = spark.read.schema(schemas.METRICS).parquet(old).where(~F.col("config_id").isin(touched))
+                records = records.unionByName(kept.join(broadcast_if_small(with_text), "config_id", "left_semi"))
+        next_version("metrics", epoch, records.select(*metrics.METRIC_COLUMNS))
     return run
 
 
 def latest_metrics(spark: SparkSession, location: str) -> DataFrame | None:
     """The newest published metrics table, or None before the first."""
-    versions = sorted(v for v in list_dirs(spark, f"{location}/metrics") if v.startswith("v="))
-    if not versions:
-        return None
-    return spark.read.schema(schemas.METRICS).parquet(f"{location}/metrics/{versions[-1]}")
+    newest = _newest(spark, f"{location}/metrics")
+    return spark.read.schema(schemas.METRICS).parquet(newest) if newest else None
 
 
 def start(spark: SparkSession, root: str, location: str, files_per_batch: int = 1,

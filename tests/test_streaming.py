@@ -37,7 +37,8 @@ def test_metric_stream_equals_batch(spark, sf001):
     assert spark_rows(got) == spark_rows(C.lead_time_metrics(spark, sf001))
 
 
-def test_latest_issue_state(spark, sf001):
+def test_latest_issue_state(spark, sf001, monkeypatch):
+    monkeypatch.setattr(issue_state, "MERGE_EVERY", 2)  # merged once, and one batch after
     root = _flat_copy(spark, sf001, "issues", 3)
     got = issue_state.stream_latest_issue_state(spark, root,
                                                 tempfile.mkdtemp(prefix="cadence-sout-"))
