@@ -4,6 +4,10 @@ Windows go to buckets by minimiser, many at a time as one packed string, and a
 function given by the caller judges whole buckets. Three steps keep the traffic
 low: minimisers without a second occurrence are dropped before any text moves,
 equal strings travel once, and what comes back is spans of each string.
+
+A minimiser that very many texts share would fill one bucket, even if they share
+less than a window around it. Its strings go to no bucket: their windows are
+grouped one by one, by digest, which spreads them evenly.
 """
 
 from __future__ import annotations
@@ -20,20 +24,20 @@ from pyspark.sql import functions as F
 from cadence.llm.columns import NO_ID, stored, texts
 from cadence.llm.windows import Minimisers
 
-#: From so many occurrences on, a minimiser's windows are spread over more buckets.
+#: From so many occurrences on, a minimiser's windows are grouped one by one.
 HOT = 2_000
 #: Bytes of packed strings judged at a time; whole buckets stay together.
 CHUNK = 500_000
 
 
 class Passage(NamedTuple):
-    """``split`` makes units of a text, ``hashes`` numbers them, and ``join``
-    packs some in a row. A passage is ``window`` units; ``gram`` of them, a
-    power of two, make a minimiser."""
+    """``split`` makes units of a text in UTF-8, ``hashes`` numbers them, and
+    ``join`` packs some in a row, which ``split`` undoes. A passage is ``window``
+    units; ``gram`` of them, a power of two, make a minimiser."""
 
     window: int
     gram: int
-    split: Callable[[str], Sequence]
+    split: Callable[[bytes], Sequence]
     hashes: Callable[[Sequence], np.ndarray]
     join: Callable[[Sequence], bytes]
 
@@ -46,7 +50,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], passage: Passage) -> Iterator[pa.
     for batch in batches:
         for at in range(0, len(batch), 1000):
             part = batch.slice(at, 1000)
-            found = [passage.minimisers(passage.split(t.as_py())).buckets() for t in part["text"]]
+            found = [passage.minimisers(passage.split(t.as_py().encode())).buckets() for t in part["text"]]
             sizes = [len(b) for b, _ in found]
             none = np.empty(0, np.int64)
             yield pa.record_batch({
@@ -56,7 +60,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], passage: Passage) -> Iterator[pa.
 
 def _pack(batches: Iterator[pa.RecordBatch], passage: Passage, with_text: bool) -> Iterator[pa.RecordBatch]:
     """The runs of windows in wanted buckets with a digest: their strings, or
-    their places."""
+    their places. Strings under a hot minimiser have no bucket."""
     for batch in batches:
         for at in range(0, len(batch), 500):
             out = []
@@ -64,12 +68,12 @@ def _pack(batches: Iterator[pa.RecordBatch], passage: Passage, with_text: bool)
             for doc_id, row, text, wanted, hot in zip(*(part[c] for c in ("doc_id", "row", "text", "wanted", "hot"))):
                 if not wanted.is_valid:
                     continue
-                units = passage.split(text.as_py())
-                for first, many, bucket in zip(*map(np.ndarray.tolist, passage.minimisers(units).runs(
+                units = passage.split(text.as_py().encode())
+                for first, many, bucket, hot_run in zip(*map(np.ndarray.tolist, passage.minimisers(units).runs(
                         wanted.values.to_numpy(), hot.values.to_numpy()))):
                     packed = passage.join(units[first:first + many + passage.window - 1])
                     digest = xxhash.xxh3_128_digest(packed)
-                    out.append((doc_id.as_py(), bucket, digest, packed) if with_text else (
+                    out.append((doc_id.as_py(), None if hot_run else bucket, digest, packed) if with_text else (
                         doc_id.as_py(), row.as_py(), first, digest))
             kinds = ([("doc_id", pa.int64()), ("bucket", pa.int64()), ("digest", pa.binary()), ("packed", pa.binary())]
                      if with_text else
@@ -78,6 +82,7 @@ def _pack(batches: Iterator[pa.RecordBatch], passage: Passage, with_text: bool)
                                   [n for n, _ in kinds])
 
 
+_FOUND_SQL = "digest binary, found array<struct<a:long,b:long,about:long>>"
 _FOUND = pa.schema([("digest", pa.binary()), ("found", pa.list_(pa.struct(
     [("a", pa.int64()), ("b", pa.int64()), ("about", pa.int64())])))])
 
@@ -110,7 +115,47 @@ def _judge(batches: Iterator[pa.RecordBatch], judge: Judge) -> Iterator[pa.Recor
         yield judged(pa.Table.from_batches(held))
 
 
-def cut_passages(df: DataFrame, passage: Passage, shared: Column, about: Column, judge: Judge, applies: Column,
+def _windows(batches: Iterator[pa.RecordBatch], passage: Passage) -> Iterator[pa.RecordBatch]:
+    """Every window of the strings, by its own digest."""
+    for batch in batches:
+        for at in range(0, len(batch), 1000):
+            part = batch.slice(at, 1000)
+            windows, many = [], []
+            for packed in part["packed"].to_pylist():
+                units = passage.split(packed)
+                many.append(len(units) - passage.window + 1)
+                windows += [xxhash.xxh3_128_digest(passage.join(units[a:a + passage.window])) for a in range(many[-1])]
+            of = pa.array(np.repeat(np.arange(len(part)), many))
+            yield pa.record_batch({
+                "window": pa.array(windows, pa.binary()), "digest": part["digest"].take(of),
+                "a": pa.array([a for n in many for a in range(n)], pa.int64()), "about": part["about"].take(of)})
+
+
+def _joined(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Windows in a row of which the same is said, as one span."""
+    for batch in batches:
+        spans = []
+        for found in batch["found"].to_pylist():
+            out: list[dict[str, int]] = []
+            for s in sorted(found, key=lambda s: s["a"]):
+                if out and out[-1]["about"] == s["about"] and s["a"] <= out[-1]["b"]:
+                    out[-1]["b"] = s["a"] + window
+                else:
+                    out.append({"a": s["a"], "b": s["a"] + window, "about": s["about"]})
+            spans.append(out)
+        yield pa.record_batch([batch["digest"], spans], schema=_FOUND)
+
+
+def _grouped_singly(strings: DataFrame, passage: Passage, again: Column) -> DataFrame:
+    """What ``_judge`` finds, for strings without a bucket."""
+    windows = strings.mapInArrow(lambda b: _windows(b, passage), "window binary, digest binary, a long, about long")
+    told = windows.groupBy("window").agg(again.alias("about")).where("about is not null")
+    # A window has at most one row per string, and a string few windows.
+    return (windows.drop("about").join(told, "window").groupBy("digest").agg(F.collect_list(F.struct("a", "about")).alias("found"))
+            .mapInArrow(lambda b: _joined(b, passage.window), _FOUND_SQL))
+
+
+def cut_passages(df: DataFrame, passage: Passage, shared: Column, about: Column, judge: Judge, again: Column, applies: Column,
                  cut: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], result: str,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Judge the passages of all texts and let ``cut`` make the result from
@@ -118,8 +163,9 @@ def cut_passages(df: DataFrame, passage: Passage, shared: Column, about: Column,
 
     ``shared`` is a condition over all (doc_id, n) of a minimiser, n its
     occurrences in a document. ``about`` aggregates what the judge gets to know
-    of equal strings. A span counts for a document if ``applies`` holds for
-    doc_id and the span ``s``.
+    of equal strings. ``again`` aggregates ``about`` over all strings that hold
+    a window to what the judge would say of it, null for nothing. A span counts
+    for a document if ``applies`` holds for doc_id and the span ``s``.
     """
     docs = texts(df, id_col, text_col).select(
         F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.xxhash64("text").alias("row"), "text")
@@ -133,9 +179,9 @@ def cut_passages(df: DataFrame, passage: Passage, shared: Column, about: Column,
     chosen = dealt.join(stored(wanted, "wanted"), ["doc_id", "row"], "left")
     strings = (chosen.mapInArrow(lambda b: _pack(b, passage, True), "doc_id long, bucket long, digest binary, packed binary")
                .groupBy("bucket", "digest", "packed").agg(about.alias("about")))
-    found = (strings.repartition("bucket").sortWithinPartitions("bucket")
-             .mapInArrow(lambda b: _judge(b, judge), "digest binary, found array<struct<a:long,b:long,about:long>>")
-             .where(F.size("found") > 0))
+    found = (strings.where("bucket is not null").repartition("bucket").sortWithinPartitions("bucket")
+             .mapInArrow(lambda b: _judge(b, judge), _FOUND_SQL).where(F.size("found") > 0)
+             .unionByName(_grouped_singly(strings.where("bucket is null"), passage, again)))
     places = chosen.mapInArrow(lambda b: _pack(b, passage, False), "doc_id long, row long, first long, digest binary")
     spans = (places.join(found, "digest").withColumn("s", F.explode("found")).where(applies)
              .groupBy("doc_id", "row").agg(F.collect_set(F.struct(

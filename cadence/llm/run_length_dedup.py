@@ -23,7 +23,7 @@ from cadence.llm.passages import Passage, covered, cut_passages
 WINDOW = 200
 _CODES = np.random.default_rng(11).integers(0, 2 ** 63, 256).astype(np.uint64)
 
-BYTES = Passage(WINDOW, 32, str.encode, lambda text: _CODES[np.frombuffer(text, np.uint8)], bytes)
+BYTES = Passage(WINDOW, 32, bytes, lambda text: _CODES[np.frombuffer(text, np.uint8)], bytes)
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -131,7 +131,8 @@ def remove_repeated_bytes(df: DataFrame, id_col: str = "doc_id", text_col: str =
     repeated rows every copy goes. A null text is empty.
     """
     return cut_passages(
-        df, BYTES, shared=F.sum("n") > 1, about=F.count("*"), judge=repeated_bytes, applies=F.lit(True), cut=_cut,
+        df, BYTES, shared=F.sum("n") > 1, about=F.count("*"), judge=repeated_bytes,
+        again=F.when(F.sum("about") > 1, F.lit(0).cast("long")), applies=F.lit(True), cut=_cut,
         result="doc_id long, n_bytes long, n_removed long, n_spans long, kept binary", id_col=id_col, text_col=text_col)
 
 

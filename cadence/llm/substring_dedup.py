@@ -22,11 +22,8 @@ from cadence.llm.windows import same_windows
 WINDOW = 50
 
 
-def _words(text: str) -> list[bytes]:
-    return text.encode().split()  # at blanks and control characters 9 to 13
-
-
-WORDS = Passage(WINDOW, 8, _words, lambda ws: np.array([*map(xxhash.xxh3_64_intdigest, ws)], np.uint64), b" ".join)
+# bytes.split cuts at blanks and control characters 9 to 13.
+WORDS = Passage(WINDOW, 8, bytes.split, lambda ws: np.array([*map(xxhash.xxh3_64_intdigest, ws)], np.uint64), b" ".join)
 
 
 def first_documents(packed: list[bytes], docs: np.ndarray) -> list[list[tuple[int, int, int]]]:
@@ -57,7 +54,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(at, 1000)
             kept, counts = [], []
             for text, spans in zip(part["text"], part["spans"].to_pylist()):
-                words = _words(text.as_py())
+                words = text.as_py().encode().split()
                 gone = covered(len(words), spans)
                 kept.append(b" ".join([w for w, g in zip(words, gone.tolist()) if not g] if spans else words))
                 counts.append((len(words), int(gone.sum())))
@@ -77,7 +74,7 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     return cut_passages(
         df, WORDS, shared=F.min("doc_id") < F.max("doc_id"), about=F.min("doc_id"), judge=first_documents,
-        applies=F.col("s.about") < F.col("doc_id"), cut=_cut,
+        again=F.min("about"), applies=F.col("s.about") < F.col("doc_id"), cut=_cut,
         result="doc_id long, n_words long, n_removed long, kept binary", id_col=id_col, text_col=text_col)
 
 

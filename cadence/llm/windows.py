@@ -40,11 +40,13 @@ def sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 
 class Runs(NamedTuple):
-    """Runs of windows: the first window of each, how many, and the bucket."""
+    """Runs of windows: the first window of each, how many, the bucket, and
+    whether the minimiser is a hot one."""
 
     first: np.ndarray
     many: np.ndarray
     bucket: np.ndarray
+    hot: np.ndarray
 
 
 class Minimisers:
@@ -68,10 +70,10 @@ class Minimisers:
 
     def runs(self, wanted: np.ndarray, hot: np.ndarray) -> Runs:
         """Runs whose minimiser is in ``wanted``. Windows under a minimiser in
-        ``hot`` are told apart by their greatest gram too, which scatters a
-        passage's many surroundings over as many buckets."""
+        ``hot`` are told apart by their greatest gram too, so that the inside of
+        a passage makes the same strings in all its surroundings."""
         if not len(self.least) or not len(wanted):
-            return Runs(*[np.empty(0, np.int64)] * 3)
+            return Runs(*[np.empty(0, np.int64)] * 4)
         bucket, keep = self.least, np.isin(self.least, wanted)
         if len(hot):
             most = sliding(np.maximum, self.grams, self.width)
@@ -84,7 +86,7 @@ class Minimisers:
         parts = -(-(end - first) // LONGEST_RUN)
         part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
         first, end = np.repeat(first, parts) + part * LONGEST_RUN, np.repeat(end, parts)
-        return Runs(first, np.minimum(end - first, LONGEST_RUN), bucket[first])
+        return Runs(first, np.minimum(end - first, LONGEST_RUN), bucket[first], np.isin(self.least[first], hot))
 
 
 def same_windows(units: np.ndarray, window: int) -> np.ndarray:

@@ -55,3 +55,17 @@ def test_documents(spark, sf0001):
     t = pq.read_table(os.path.join(sf0001, "documents.parquet"), columns=["doc_id", "text"]).to_pydict()
     got = sorted((r.doc_id, r.n_words, r.n_removed) for r in D.document_repeats(spark, sf0001).collect())
     assert got == [x[:3] for x in brute(list(zip(t["doc_id"], t["text"])))]
+
+
+def test_shared_passage_below_a_window_fills_no_bucket(spark, monkeypatch):
+    monkeypatch.setattr(passages, "HOT", 50)
+
+    def judge(packed, about):
+        assert len(packed) < 50
+        return D.first_documents(packed, about)
+
+    monkeypatch.setattr(D, "first_documents", judge)
+    common = " ".join(f"c{i}" for i in range(45))  # made-up words
+    rows = [(i, " ".join([*(f"a{i}-{k}" for k in range(30)), common, *(f"b{i}-{k}" for k in range(30))])) for i in range(300)]
+    got = D.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.n_words, r.n_removed) for r in got.collect()} == {(105, 0)}
