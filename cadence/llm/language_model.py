@@ -5,7 +5,8 @@ it, then the word within its class. The class comes from a softmax over hashed
 n-gram and skip features; its weights are trained by rounds of gradient updates
 that every task computes over its own documents. Classes group words by the
 company they keep. Words too rare for a class share one, where their corpus
-count decides.
+count decides. The more words a corpus repeats, the more of them have a class,
+and the more features there are.
 """
 
 from __future__ import annotations
@@ -22,10 +23,15 @@ from pyspark.sql import functions as F
 from cadence.llm.columns import documents, stored, texts
 
 CLASSES = 32  # the last one is for rare words
-CLASSED_WORDS = 65_536
-#: Word counts that every task holds; those of rarer words are joined.
+#: Occurrences from which on a word has a class of its own choice.
+CLASSED_FROM = 5
+#: Words that every task holds; the counts of rarer ones are joined.
 HELD_WORDS = 1_000_000
-FEATURES = 16_384
+#: Most frequent words, by which the middles of the classes are found.
+FITTED_WORDS = 65_536
+#: Hashed features are as many as a quarter of the classed words, but no fewer
+#: than these, which also travel together when sums are added.
+FEATURES, BLOCK = 16_384, 1_024
 ROUNDS = 2
 COMPANY = 16  # most frequent words whose neighbourhood describes a word
 SEED = 6
@@ -134,42 +140,79 @@ def code_texts(docs: DataFrame, vocabulary) -> DataFrame:
         run, "doc_id long, held_out boolean, ranks array<int>, missing array<long>")
 
 
-def _company(coded: DataFrame) -> np.ndarray:
-    """How often each classed word follows, and precedes, the commonest words."""
+def _company(coded: DataFrame, classed: int) -> DataFrame:
+    """How often each classed ``word`` follows, and precedes, the commonest
+    words: ``n`` for each of them ``near`` it."""
     def run(batches):
-        sums = np.zeros(CLASSED_WORDS * 2 * COMPANY, np.int64)
+        sums = np.zeros(classed * 2 * COMPANY, np.int32)
         for part in _parts(batches, 2000):
             rank, _ = _lists(part["ranks"])
             for a, b, side in ((rank[1:], rank[:-1], 0), (rank[:-1], rank[1:], 1)):
-                keep = (a < CLASSED_WORDS) & (b < COMPANY)
-                sums += np.bincount(a[keep] * 2 * COMPANY + b[keep] + side * COMPANY, minlength=len(sums))
+                keep = (a < classed) & (b < COMPANY)
+                np.add.at(sums, a[keep] * 2 * COMPANY + b[keep] + side * COMPANY, 1)
         cell = np.flatnonzero(sums)
-        yield pa.record_batch([cell, sums[cell]], ["cell", "n"])
+        yield from _parts([pa.record_batch([cell.astype(np.int32), sums[cell]], ["cell", "n"])], 100_000)
 
-    found = coded.select("ranks").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(CLASSED_WORDS * 2 * COMPANY)
-    out[found["cell"].to_numpy()] = found["n"].to_numpy()
-    return out.reshape(CLASSED_WORDS, -1)
+    return coded.select("ranks").mapInArrow(run, "cell int, n int").groupBy("cell").agg(F.sum("n").alias("n")).select(
+        F.expr(f"int(cell div {2 * COMPANY})").alias("word"), (F.col("cell") % (2 * COMPANY)).alias("near"), "n")
 
 
-def word_classes(company: np.ndarray, counts: np.ndarray) -> np.ndarray:
+class Classes(NamedTuple):
+    """Middles of the classes, and the company that all words keep."""
+
+    middles: np.ndarray
+    total: np.ndarray
+
+    def shares(self, company: np.ndarray) -> np.ndarray:
+        return np.sqrt((company + 2 * self.total / self.total.sum()) / (company.sum(1, keepdims=True) + 2))
+
+    def nearest(self, shares: np.ndarray) -> np.ndarray:
+        return (shares @ self.middles.T - (self.middles ** 2).sum(1) / 2).argmax(1).astype(np.int8)
+
+
+def fit_classes(company: np.ndarray, counts: np.ndarray) -> Classes:
     """Classes by k-means over the shares of company, frequent words first."""
-    total = company.sum(0) + 1
-    shares = np.sqrt((company + 2 * total / total.sum()) / (company.sum(1, keepdims=True) + 2))
-    n = len(counts)
+    found = Classes(np.empty(0), company.sum(0) + 1)
+    shares = found.shares(company)
     rng = np.random.default_rng(SEED)
     weight = np.sqrt(counts)
-    middle = shares[rng.choice(n, min(n, CLASSES - 1), replace=False, p=weight / weight.sum())]
+    found = found._replace(middles=shares[
+        rng.choice(len(counts), min(len(counts), CLASSES - 1), replace=False, p=weight / weight.sum())])
     for _ in range(12):
-        of = (shares[:n] @ middle.T - (middle ** 2).sum(1) / 2).argmax(1)
-        for c in range(len(middle)):
+        of = found.nearest(shares)
+        for c in range(len(found.middles)):
             if (of == c).any():
-                middle[c] = np.average(shares[:n][of == c], axis=0, weights=weight[of == c])
-    return np.append(of, np.full(CLASSED_WORDS - n, CLASSES - 1))
+                found.middles[c] = np.average(shares[of == c], axis=0, weights=weight[of == c])
+    return found
+
+
+def word_classes(coded: DataFrame, counts: np.ndarray) -> np.ndarray:
+    """The class of each classed word by rank and, last, that of all others."""
+    out = np.full(len(counts) + 1, CLASSES - 1, np.int8)
+    if not len(counts):
+        return out
+    company = stored(_company(coded, len(counts)), "word-company")
+    fitted = company.where(F.col("word") < FITTED_WORDS).toArrow()
+    known = np.zeros((min(len(counts), FITTED_WORDS), 2 * COMPANY))
+    known[fitted["word"].to_numpy(), fitted["near"].to_numpy()] = fitted["n"].to_numpy()
+    classes = fit_classes(known, counts[:len(known)])
+
+    def run(batches):
+        for batch in batches:
+            near, n = batch["near"].flatten(), batch["n"].flatten()
+            known = np.zeros((len(batch), 2 * COMPANY))
+            known[np.repeat(np.arange(len(batch)), np.diff(_lists(batch["n"])[1])), near.to_numpy()] = n.to_numpy()
+            yield pa.record_batch([batch["word"], classes.nearest(classes.shares(known))], ["word", "class"])
+
+    rows = company.groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("c"))
+    found = rows.select("word", "c.near", "c.n").mapInArrow(run, "word int, class byte").toArrow()
+    out[:-1] = classes.nearest(classes.shares(np.zeros((1, 2 * COMPANY))))  # never beside a common word
+    out[found["word"].to_numpy()] = found["class"].to_numpy()
+    return out
 
 
 class Model(NamedTuple):
-    """Class of each rank, log10 share of each classed word in its class, log10
+    """Class of each rank and, last, of rare words, log10 share of each classed word in its class, log10
     of the rare words' total, and the weights of the hashed features."""
 
     classes: np.ndarray
@@ -180,15 +223,19 @@ class Model(NamedTuple):
     def features(self, rank: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The class at each place; hashed features: the word before, the two
         classes before, and the two before that with the last one skipped."""
-        of = np.append(self.classes, CLASSES - 1)[np.minimum(rank, CLASSED_WORDS)]
+        classed = len(self.classes) - 1
+        rank = np.minimum(rank, classed)
+        of = self.classes[rank]
         word, one, two, three = (np.full(len(of), CLASSES) for _ in range(4))
-        word[1:], one[1:], two[2:], three[3:] = np.minimum(rank[:-1], CLASSED_WORDS), of[:-1], of[:-2], of[:-3]
+        word[1:], one[1:], two[2:], three[3:] = rank[:-1], of[:-1], of[:-2], of[:-3]
         for k, back in enumerate((one, two, three)):  # nothing is known from before a text
             for j in range(k + 1):
                 back[np.minimum(starts + j, len(of) - 1)[starts + j < len(of)]] = CLASSES
-        word[starts] = CLASSED_WORDS + 1
+        word[starts] = classed + 1
         keys = np.stack([word * 4, (one * 64 + two) * 4 + 1, (two * 64 + three) * 4 + 2]).astype(np.uint64)
-        return of, ((keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(FEATURES)).astype(np.int16)
+        size = len(self.weights) - 1
+        # Small numbers sort faster.
+        return of, ((keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(size)).astype(np.min_scalar_type(size - 1))
 
     def class_shares(self, features: np.ndarray) -> np.ndarray:
         """The softmax over classes at each place."""
@@ -200,14 +247,18 @@ class Model(NamedTuple):
         return x
 
 
+def _blocks(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(sums.keys(), pa.int32()), pa.array(
+        [x.astype(np.float32).tobytes() for x in sums.values()], pa.binary())], ["block", "sums"])
+
+
 def _gradient(coded: DataFrame, model) -> tuple[np.ndarray, np.ndarray]:
     """Per feature and class, how much more often the class comes than the
     model says; per feature, how often it is seen. Summed over all tasks."""
-    blocks = 16
-    size = FEATURES // blocks
+    size = len(model.value.weights) - 1
 
     def run(batches):
-        sums = np.zeros((FEATURES, CLASSES + 1), np.float32)
+        sums = np.zeros((size, CLASSES + 1), np.float32)
         for part in _parts(batches, 100):
             rank, borders = _lists(part["ranks"])
             of, features = model.value.features(rank, borders[:-1])
@@ -218,34 +269,36 @@ def _gradient(coded: DataFrame, model) -> tuple[np.ndarray, np.ndarray]:
                 order = np.argsort(f, kind="stable")
                 edges = np.append(0, np.flatnonzero(np.diff(f[order])) + 1)
                 sums[f[order[edges]]] += np.add.reduceat(miss[order], edges, axis=0)
-        yield pa.record_batch([pa.array(range(blocks), pa.int32()), pa.array(
-            [sums[b * size:(b + 1) * size].tobytes() for b in range(blocks)], pa.binary())], ["block", "sums"])
+        yield _blocks({b: sums[b * BLOCK:(b + 1) * BLOCK] for b in range(size // BLOCK)})
 
     def add(batches):
         total: dict[int, np.ndarray] = {}
         for batch in batches:
-            for b, x in zip(*(c.to_pylist() for c in batch.columns)):
+            for b, x in zip(batch["block"].to_pylist(), batch["sums"].to_pylist()):
                 total[b] = total.get(b, 0) + np.frombuffer(x, np.float32).astype(float)
-        yield pa.record_batch([pa.array(total.keys(), pa.int32()), pa.array(
-            [x.tobytes() for x in total.values()], pa.binary())], ["block", "sums"])
+        yield _blocks(total)
 
     kind = "block int, sums binary"
-    rows = coded.select("ranks").mapInArrow(run, kind).repartition("block").mapInArrow(add, kind).collect()
-    sums = np.zeros((blocks, size, CLASSES + 1))
-    for r in rows:
-        sums[r.block] += np.frombuffer(r.sums).reshape(size, -1)
-    sums = sums.reshape(FEATURES, -1)
+    # Added in two steps, so that no task reads the sums of all others: with n
+    # tasks, either step adds about as many as the root of n.
+    rows = coded.select("ranks").mapInArrow(run, kind).withColumn("part", F.floor(F.sqrt(F.spark_partition_id())))
+    rows = rows.repartition("block", "part").mapInArrow(add, kind).repartition("block").mapInArrow(add, kind)
+    sums = np.zeros((size // BLOCK, BLOCK, CLASSES + 1))
+    for r in rows.collect():
+        sums[r.block] = np.frombuffer(r.sums, np.float32).reshape(BLOCK, -1)
+    sums = sums.reshape(size, -1)
     return sums[:, :-1], sums[:, -1:]
 
 
 def train(coded: DataFrame, counts: np.ndarray, rare: int) -> Model:
     """Fit the model on all texts of ``coded``. ``counts`` are those of the
     classed words by rank, ``rare`` is the total of all others."""
-    classes = word_classes(_company(coded), counts) if len(counts) else np.full(CLASSED_WORDS, CLASSES - 1)
-    sizes = np.bincount(classes[:len(counts)], counts, CLASSES)
-    within = np.log10(counts / sizes[classes[:len(counts)]])
+    classes = word_classes(coded, counts)
+    sizes = np.bincount(classes[:-1], counts, CLASSES)
+    within = np.log10(counts / sizes[classes[:-1]])
     sizes[-1] += rare
-    weights = np.zeros((FEATURES + 1, CLASSES), np.float32)
+    size = max(FEATURES, 1 << (len(counts) // 4).bit_length())
+    weights = np.zeros((size + 1, CLASSES), np.float32)
     weights[-1] = np.log((sizes + 1) / (sizes.sum() + CLASSES))
     model = Model(classes, within, 0.0, weights)
     share = np.exp(weights[-1])
@@ -277,7 +330,7 @@ def score_texts(df: DataFrame, held_out: str, id_col: str = "doc_id", text_col:
     word, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(word)
     coded = stored(code_texts(docs, spark.sparkContext.broadcast(Vocabulary(word[order], order))), "coded-texts")
-    classed = n[:CLASSED_WORDS]
+    classed = n[n >= CLASSED_FROM]
     rare = tokens - int(classed.sum())
     model = train(coded.where("not held_out"), classed, rare)
     model = model._replace(rare=float(np.log10(rare + distinct - len(classed) + 1)))

@@ -191,20 +191,22 @@ def round_trip(df: DataFrame, model_file: str, id_col: str = "doc_id", text_col:
 
 
 def document_pieces(spark: SparkSession, tables_root: str, model_file: str | None = None) -> DataFrame:
-    """Per document: its number of ids, and digests of the ids and of the text
-    decoded from them, to compare encodings without moving them."""
+    """Per document: its number of ids, and digests of the ids, of the text
+    decoded from them and of the pieces' byte offsets (as 32-bit integers), to
+    compare encodings without moving them."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()),
-                        ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
+                        ("ids_sha256", pa.string()), ("decoded_sha256", pa.string()), ("offsets_sha256", pa.string())])
 
     def digests(batches):
         enc = encoder(model_file)
         written = list(map(str, range(len(enc.lengths))))
-        for doc_id, ids, _ in encoded_texts(batches, model_file):
+        for doc_id, ids, offsets in encoded_texts(batches, model_file):
             ids = ids.tolist()
             yield (doc_id, len(ids), hashlib.sha256(" ".join(map(written.__getitem__, ids)).encode()).hexdigest(),
-                   hashlib.sha256(enc.decode(ids).encode()).hexdigest())
+                   hashlib.sha256(enc.decode(ids).encode()).hexdigest(),
+                   hashlib.sha256(offsets.astype("<i4").tobytes()).hexdigest())
 
     return texts(documents(spark, tables_root)).mapInArrow(
         lambda batches: _tables(digests(batches), schema),
-        "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, offsets_sha256 string")

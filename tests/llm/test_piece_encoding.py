@@ -1,6 +1,8 @@
 """Piece encoding against the library, and offsets against the text."""
 
+import hashlib
 import os
+from array import array
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -53,3 +55,19 @@ def test_rows_in_rows_out(spark):
     assert [r.ids for r in got[:2]] == [[2], [2]] and got[2].offsets[-1] == 4
     assert [r.decoded for r in P.round_trip(df, MODEL).collect()] == ["", "", "ab c"]
     assert P.encode_pieces(df.limit(0), MODEL).count() == 0
+
+
+def test_documents_match_the_library(spark, sf0001):
+    lib = SentencePieceProcessor(model_file=MODEL)
+    t = pq.read_table(os.path.join(sf0001, "documents.parquet"), columns=["doc_id", "text"]).to_pydict()
+    got = {r.doc_id: tuple(r)[1:] for r in P.document_pieces(spark, sf0001, MODEL).collect()}
+    assert len(got) == len(t["doc_id"])
+    for i, text in zip(t["doc_id"], t["text"]):
+        pieces = lib.encode(text or "", out_type=str)
+        ids = [*map(lib.piece_to_id, pieces), lib.eos_id()]
+        sizes = [1 if p.startswith("<0x") else len(p.replace(P.SPACE, " ").encode()) for p in pieces]
+        ends = [0, *(max(sum(sizes[:k + 1]) - 1, 0) for k in range(len(sizes)))] if len(sizes) < 500 else None
+        assert got[i][:3] == (len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
+                              hashlib.sha256(lib.decode(ids).encode()).hexdigest())
+        if ends:  # the blank put before a text is no byte of it
+            assert got[i][3] == hashlib.sha256(array("i", [*ends, ends[-1]]).tobytes()).hexdigest()
