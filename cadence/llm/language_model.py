@@ -29,7 +29,7 @@ CLASSED_FROM = 5
 HELD_WORDS = 1_000_000
 #: Most frequent words, by which the middles of the classes are found.
 FITTED_WORDS = 65_536
-#: Hashed features are as many as a quarter of the classed words, but no fewer
+#: Hashed features are about an eighth of the classed words, but no fewer
 #: than these, which also travel together when sums are added.
 FEATURES, BLOCK = 16_384, 1_024
 ROUNDS = 2
@@ -233,9 +233,8 @@ class Model(NamedTuple):
                 back[np.minimum(starts + j, len(of) - 1)[starts + j < len(of)]] = CLASSES
         word[starts] = classed + 1
         keys = np.stack([word * 4, (one * 64 + two) * 4 + 1, (two * 64 + three) * 4 + 2]).astype(np.uint64)
-        size = len(self.weights) - 1
-        # Small numbers sort faster.
-        return of, ((keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(size)).astype(np.min_scalar_type(size - 1))
+        size = np.uint64(len(self.weights) - 1)
+        return of, ((keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % size).astype(np.int64)
 
     def class_shares(self, features: np.ndarray) -> np.ndarray:
         """The softmax over classes at each place."""
@@ -262,13 +261,16 @@ def _gradient(coded: DataFrame, model) -> tuple[np.ndarray, np.ndarray]:
         for part in _parts(batches, 100):
             rank, borders = _lists(part["ranks"])
             of, features = model.value.features(rank, borders[:-1])
-            miss = np.ones((len(of), CLASSES + 1), np.float32)
-            miss[:, :-1] = -model.value.class_shares(features)
-            miss[np.arange(len(of)), of] += 1
+            miss = np.ones((CLASSES + 1, len(of)))
+            miss[:-1] = -model.value.class_shares(features).T
+            miss[of, np.arange(len(of))] += 1
             for f in features:
-                order = np.argsort(f, kind="stable")
-                edges = np.append(0, np.flatnonzero(np.diff(f[order])) + 1)
-                sums[f[order[edges]]] += np.add.reduceat(miss[order], edges, axis=0)
+                both = np.sort(f << 32 | np.arange(len(f)))  # features with their places
+                f, place = both >> 32, both & 0xFFFFFFFF
+                new = np.diff(f, prepend=-1) != 0
+                which = np.empty(len(f), np.int64)
+                which[place] = np.cumsum(new) - 1
+                sums[f[new]] += np.stack([np.bincount(which, m) for m in miss], 1)
         yield _blocks({b: sums[b * BLOCK:(b + 1) * BLOCK] for b in range(size // BLOCK)})
 
     def add(batches):
@@ -297,7 +299,7 @@ def train(coded: DataFrame, counts: np.ndarray, rare: int) -> Model:
     sizes = np.bincount(classes[:-1], counts, CLASSES)
     within = np.log10(counts / sizes[classes[:-1]])
     sizes[-1] += rare
-    size = max(FEATURES, 1 << (len(counts) // 4).bit_length())
+    size = max(FEATURES, 1 << (len(counts) // 8).bit_length())
     weights = np.zeros((size + 1, CLASSES), np.float32)
     weights[-1] = np.log((sizes + 1) / (sizes.sum() + CLASSES))
     model = Model(classes, within, 0.0, weights)
