@@ -178,7 +178,9 @@ def cut_passages(df: DataFrame, passage: Passage, shared: Column, about: Column,
     dealt = docs.repartition("doc_id", "row")
     chosen = dealt.join(stored(wanted, "wanted"), ["doc_id", "row"], "left")
     strings = (chosen.mapInArrow(lambda b: _pack(b, passage, True), "doc_id long, bucket long, digest binary, packed binary")
-               .groupBy("bucket", "digest", "packed").agg(about.alias("about")))
+               # Equal strings have one bucket. As an aggregate it keeps the two filters
+               # below behind this exchange, which they share.
+               .groupBy("digest", "packed").agg(F.max("bucket").alias("bucket"), about.alias("about")))
     found = (strings.where("bucket is not null").repartition("bucket").sortWithinPartitions("bucket")
              .mapInArrow(lambda b: _judge(b, judge), _FOUND_SQL).where(F.size("found") > 0)
              .unionByName(_grouped_singly(strings.where("bucket is null"), passage, again)))
