@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions import rule_text as RT
@@ -55,6 +55,15 @@ def with_arrival(spans: DataFrame, ruleset: RuleSet,
     return out.withColumn("arrival", F.struct("arrival_rank", *ties))
 
 
+def _keys_in_order() -> Column:
+    return F.transform(F.sort_array(F.collect_list("arrival")), lambda a: a["issue_key"])
+
+
+def issue_lists(spans: DataFrame) -> DataFrame:
+    """Per rule, every key in arrival order, repeats kept."""
+    return spans.groupBy("art_id", "config_id").agg(_keys_in_order().alias("issues"))
+
+
 #: Truncated mean of whole days.
 AVERAGE = "CAST(sum(days) DIV count(1) AS INT)"
 
@@ -75,8 +84,7 @@ def summarize(spans: DataFrame, with_issue_list: bool = True, by: tuple[str, ...
         F.min_by("issue_key", F.struct((-F.col("days")).alias("neg"), "arrival")).alias("max_issue_key"),
     ]
     if with_issue_list:
-        aggs.append(F.transform(F.array_sort(F.collect_list("arrival")),
-                                lambda a: a["issue_key"]).alias("issues"))
+        aggs.append(_keys_in_order().alias("issues"))
     out = spans.groupBy("art_id", "config_id", *by).agg(*aggs)
     cols = METRIC_COLUMNS if with_issue_list else METRIC_COLUMNS[:-1]
     return out.select(*cols[:2], *by, *cols[2:])

@@ -20,10 +20,24 @@ def stream_path(spark: SparkSession, root: str, name: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream a stored table under its fixed schema, oldest files first."""
+#: Micro-batches that a backlog is worked off in, about. Each costs something for
+#: every partition, however few rows it holds, so their number must not grow with
+#: the backlog.
+BACKLOG_BATCHES = 8
+
+
+def _share_of_backlog(spark: SparkSession, path: str) -> int:
+    """Files of one micro-batch if all that landed is to take ``BACKLOG_BATCHES``."""
+    fs, p = _fs(spark, path)
+    landed = fs.getContentSummary(p).getFileCount() if fs.exists(p) else 1
+    return max(1, -(-landed // BACKLOG_BATCHES))
+
+
+def read_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream a stored table under its fixed schema, oldest files first.
+    ``files_per_batch`` follows from what has landed unless it is given."""
     return (spark.readStream.schema(schemas.TABLES[name])
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFilesPerTrigger", files_per_batch or _share_of_backlog(spark, table_path(root, name)))
             .option("latestFirst", "false")
             .parquet(stream_path(spark, root, name)))
 

@@ -1,11 +1,15 @@
 """Per-rule lead-time metrics maintained as issue rows land.
 
 Each micro-batch of landed issue rows is joined with the static, broadcast
-rules into qualifying spans (a stateless stream-static join). The batch is
-summed per rule and merged with the sums stored so far, so earlier spans are not
-read again; a tie or the place of a key is decided by the rows' values, never by
-batch order. Only for rules with a sort text, whose order needs all rows at once,
-are spans kept, and those of the rules that a batch touched are sorted anew.
+rules into qualifying spans (a stateless stream-static join). The batch's spans
+are stored once, and a new version of every rule's figures is made from them and
+the version before: totals add up, and the fastest and slowest span are found
+among the new ones and those held so far. So a batch costs what its own rows
+cost, however many landed earlier. A tie or the place of a key is decided by the
+rows' values, never by batch order.
+
+A version of the metrics table is its figures and the stored spans of all batches
+up to it, of which reading makes the key lists.
 
 Every table is written once per batch, from the version before it, so a
 replayed batch counts nothing twice.
@@ -24,96 +28,84 @@ from cadence.session import broadcast_if_small, fresh_dir, list_dirs
 from cadence.sources.tables import Tables
 from cadence.streaming.common import read_stream, write_once
 
-SPAN_STORE_DROP = ["fields", "parsed", "start_raw", "end_raw", "outcome", "program_key",
-                   "start_field_key", "end_field_key", "and_idx", "or_idx"]
-
-
-def _sums(spans_of_rules: DataFrame) -> DataFrame:
-    """What can be merged: per rule its extremes with their issues, the days and
-    number of spans, and all keys with what orders them."""
-    arrival = F.struct("source_ordinal", "issue_key")
-    return spans_of_rules.groupBy("art_id", "config_id").agg(
-        F.min(F.struct("days", arrival.alias("arrival"))).alias("low"),
-        F.min(F.struct((-F.col("days")).alias("less"), arrival.alias("arrival"))).alias("high"),
-        F.sum("days").alias("days"), F.count("*").alias("spans"), F.collect_list(arrival).alias("keys"))
-
+RULE = ["art_id", "config_id"]
 
-def _merged(sums: DataFrame) -> DataFrame:
-    return sums.groupBy("art_id", "config_id").agg(
-        F.min("low").alias("low"), F.min("high").alias("high"), F.sum("days").alias("days"), F.sum("spans").alias("spans"),
-        F.flatten(F.collect_list("keys")).alias("keys"))
 
+def _figures(new: DataFrame, old: DataFrame | None, ruleset: spans.RuleSet) -> DataFrame:
+    """Per rule: the days and number of its spans, and its fastest and slowest
+    span, from new spans and the figures before them."""
+    totals = new.groupBy(*RULE).agg(F.sum("days").alias("days"), F.count("*").alias("spans"))
+    rivals = new
+    if old is not None:
+        totals = totals.unionByName(old.select(*totals.columns))
+        for end in ("fastest", "slowest"):
+            rivals = rivals.unionByName(old.select(f"{end}.*"))
+    span = F.struct(*new.columns)
+    ends = metrics.with_arrival(rivals, ruleset).groupBy(*RULE).agg(
+        F.min_by(span, F.struct("days", "arrival")).alias("fastest"),
+        F.min_by(span, F.struct(-F.col("days"), "arrival")).alias("slowest"))
+    return totals.unionByName(ends, allowMissingColumns=True).groupBy(*RULE).agg(
+        F.sum("days").alias("days"), F.sum("spans").alias("spans"),
+        F.first("fastest", True).alias("fastest"), F.first("slowest", True).alias("slowest"))
 
-def _records(sums: DataFrame) -> DataFrame:
-    return sums.select(
-        "art_id", "config_id", F.col("low.days").alias("minimum"), (-F.col("high.less")).alias("maximum"),
-        F.expr("CAST(days DIV spans AS INT)").alias("average"), F.col("low.arrival.issue_key").alias("min_issue_key"),
-        F.col("high.arrival.issue_key").alias("max_issue_key"),
-        F.transform(F.array_sort("keys"), lambda k: k["issue_key"]).alias("issues"))
 
+def _newest(spark: SparkSession, location: str, before: int | None = None) -> int | None:
+    """The newest version of the figures, of those older than batch ``before``."""
+    versions = [int(v[2:]) for v in list_dirs(spark, f"{location}/figures") if v.startswith("v=")]
+    return max((v for v in versions if before is None or v < before), default=None)
 
-def _newest(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
-    """The newest version in ``folder``, of those older than batch ``before``."""
-    versions = sorted(v for v in list_dirs(spark, folder) if v.startswith("v=") and (before is None or int(v[2:]) < before))
-    return f"{folder}/{versions[-1]}" if versions else None
-
-
-def _publish(spark: SparkSession, location: str, ruleset: spans.RuleSet, sorted_by: set[str]):
-    """``sorted_by`` names the issue columns that sort texts read; they stay."""
-    def next_version(name: str, epoch: int, rows: DataFrame) -> DataFrame:
-        path = f"{location}/{name}/v={epoch:012d}"
-        write_once(rows, path, f"{location}/_staging/{name}-{epoch}")
-        return spark.read.schema(rows.schema).parquet(path)
 
+def _publish(spark: SparkSession, location: str, ruleset: spans.RuleSet, columns: list[str]):
+    """``columns`` of the spans are stored."""
     def run(batch: DataFrame, epoch: int) -> None:
-        sums = _sums(batch.where("order_idx is null"))
-        old = _newest(spark, f"{location}/sums", epoch)
-        if old:
-            sums = _merged(spark.read.schema(sums.schema).parquet(old).unionByName(sums))
-        records = _records(next_version("sums", epoch, sums))
-        if ruleset.texts.order_texts:
-            in_order = batch.where("order_idx is not null").drop(*set(SPAN_STORE_DROP) - sorted_by)
-            write_once(in_order, f"{location}/spans/batch={epoch:012d}", f"{location}/_staging/spans-{epoch}")
-            stored = spark.read.schema(in_order.schema).parquet(f"{location}/spans")
-            touched = [r.config_id for r in in_order.select("config_id").distinct().collect()]
-            if touched:
-                anew = metrics.summarize(metrics.with_arrival(stored.where(F.col("config_id").isin(touched)), ruleset))
-                records = records.unionByName(anew)
-            old = _newest(spark, f"{location}/metrics", epoch)
-            if old:
-                with_text = ruleset.rules.where("order_idx is not null").select("config_id")
-                kept = spark.read.schema(schemas.METRICS).parquet(old).where(~F.col("config_id").isin(touched))
-                records = records.unionByName(kept.join(broadcast_if_small(with_text), "config_id", "left_semi"))
-        next_version("metrics", epoch, records.select(*metrics.METRIC_COLUMNS))
+        folder = f"{location}/spans/batch={epoch:012d}"
+        write_once(batch.select(*columns), folder, f"{location}/_staging/spans-{epoch}")
+        new = spark.read.parquet(folder)
+        before = _newest(spark, location, epoch)
+        old = None if before is None else spark.read.parquet(f"{location}/figures/v={before:012d}")
+        write_once(_figures(new, old, ruleset), f"{location}/figures/v={epoch:012d}", f"{location}/_staging/figures-{epoch}")
     return run
 
 
-def latest_metrics(spark: SparkSession, location: str) -> DataFrame | None:
+def latest_metrics(spark: SparkSession, root: str, location: str) -> DataFrame | None:
     """The newest published metrics table, or None before the first."""
-    newest = _newest(spark, f"{location}/metrics")
-    return spark.read.schema(schemas.METRICS).parquet(newest) if newest else None
+    newest = _newest(spark, location)
+    if newest is None:
+        return None
+    figures = spark.read.parquet(f"{location}/figures/v={newest:012d}").select(
+        *RULE, F.col("fastest.days").cast("int").alias("minimum"), F.col("slowest.days").cast("int").alias("maximum"),
+        F.expr("CAST(days DIV spans AS INT)").alias("average"), F.col("fastest.issue_key").alias("min_issue_key"),
+        F.col("slowest.issue_key").alias("max_issue_key"))
+    stored = [f"{location}/spans/{b}" for b in list_dirs(spark, f"{location}/spans") if int(b.split("=")[1]) <= newest]
+    lists = metrics.issue_lists(metrics.with_arrival(spark.read.parquet(*stored), _ruleset(spark, root))).alias("lists")
+    same = [F.col(f"figures.{c}").eqNullSafe(F.col(f"lists.{c}")) for c in RULE]
+    return lists.join(broadcast_if_small(figures).alias("figures"), same).select("figures.*", "lists.issues")
+
+
+def _ruleset(spark: SparkSession, root: str) -> spans.RuleSet:
+    t = Tables(spark, root)
+    return spans.prepare_rules(catalog.resolve_configs(t.rules, t.trains, t.fields), spark.createDataFrame([], schemas.ISSUES))
 
 
-def start(spark: SparkSession, root: str, location: str, files_per_batch: int = 1,
+def start(spark: SparkSession, root: str, location: str, files_per_batch: int | None = None,
           available_now: bool = True):
-    t = Tables(spark, root)
-    resolved = catalog.resolve_configs(t.rules, t.trains, t.fields)
     probe = spark.createDataFrame([], schemas.ISSUES)
-    ruleset = spans.prepare_rules(resolved, probe)
+    ruleset = _ruleset(spark, root)
     sorted_by = {c for text in ruleset.texts.order_texts for c in RT.referenced_columns(probe, text)}
-    stream = read_stream(spark, root, "issues", files_per_batch)
+    columns = [*RULE, "order_idx", "days", *sorted(sorted_by | set(metrics.DEFAULT_TIES))]
+    stream = read_stream(spark, root, "issues", files_per_batch).repartition(spark.sparkContext.defaultParallelism)
     qualifying = spans.qualifying(spans.scoped_pairs(stream, ruleset), MIN_DAYS)
     w = (qualifying.writeStream.outputMode("append")
          .option("checkpointLocation", f"{location}/_checkpoints/metrics")
-         .foreachBatch(_publish(spark, location, ruleset, sorted_by)))
+         .foreachBatch(_publish(spark, location, ruleset, columns)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
 def stream_lead_time_metrics(spark: SparkSession, root: str, location: str | None = None,
-                             files_per_batch: int = 1) -> DataFrame:
+                             files_per_batch: int | None = None) -> DataFrame:
     """Run until every landed issue row is processed; return the metrics."""
     location = location or fresh_dir(spark, "metric-stream")
     start(spark, root, location, files_per_batch).awaitTermination()
-    out = latest_metrics(spark, location)
+    out = latest_metrics(spark, root, location)
     return out if out is not None else spark.createDataFrame([], schemas.METRICS)

@@ -1,4 +1,5 @@
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -68,3 +69,21 @@ def test_a_stopped_stream_goes_on_where_it_was(spark, sf0001, tmp_path, table, j
     os.rename(os.path.join(root, late), os.path.join(landed, late))
     spark.catalog.clearCache()
     assert spark_rows(job(spark, root, place)) == spark_rows(batch(spark, sf0001)) != early
+
+
+@pytest.mark.parametrize("table,job,query", [
+    ("issues", metric_stream.stream_lead_time_metrics, "metrics"),
+], ids=["metrics"])
+def test_a_backlog_of_many_files_takes_few_batches(spark, sf0001, tmp_path, table, job, query):
+    root = _flat_copy(spark, sf0001, "issues", 1)
+    table_of_one = os.path.join(root, "issues.parquet")
+    landed = os.path.join(root, f"{table}.parquet")
+    if table != "issues":
+        os.makedirs(landed)
+        table_of_one = os.path.join(sf0001, f"{table}.parquet")
+    source = table_of_one if os.path.isfile(table_of_one) else os.path.join(table_of_one, os.listdir(table_of_one)[0])
+    for n in range(1, 18):
+        shutil.copy(source, os.path.join(landed, f"{n:04d}.parquet"))
+    job(spark, root, str(tmp_path))
+    done = [f for f in os.listdir(tmp_path / "_checkpoints" / query / "commits") if f.isdigit()]
+    assert 1 < len(done) <= 8
