@@ -74,7 +74,8 @@ def test_a_stopped_stream_goes_on_where_it_was(spark, sf0001, tmp_path, table, j
 @pytest.mark.parametrize("table,job,query", [
     ("issues", metric_stream.stream_lead_time_metrics, "metrics"),
     ("issues", issue_state.stream_latest_issue_state, "state"),
-], ids=["metrics", "state"])
+    ("search_pages", page_stream.stream_ingest_pages, "issues"),
+], ids=["metrics", "state", "pages"])
 def test_a_backlog_of_many_files_takes_few_batches(spark, sf0001, tmp_path, table, job, query):
     root = _flat_copy(spark, sf0001, "issues", 1)
     table_of_one = os.path.join(root, "issues.parquet")
