@@ -56,7 +56,7 @@ def predict(pairs: DataFrame, at: dt.datetime) -> DataFrame:
         "config_id", "issue_key", "start_ts", "end_field_key", F.element_at(_passed(now), -1).alias("last"))
     waiting = waiting.select("*", F.col("last.key").alias("key"), _wait(_days(now - F.col("last.at"))).alias("wait"))
     age = now - F.col("start_ts")
-    learned = broadcast_if_small(learn_remaining(pairs, now))
+    learned = broadcast_if_small(learn_remaining(pairs, now).checkpoint())  # else counting its rows would learn twice
     return waiting.join(learned, ["end_field_key", "key", "wait"], "left").select(
         "config_id", "issue_key", "start_ts", M.whole_days(age).alias("age_days"),
         F.greatest(_days(age), _days(F.col("last.at") - F.col("start_ts")) + F.col("remaining")).alias("predicted_days"))

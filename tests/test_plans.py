@@ -4,6 +4,7 @@ import contextlib
 import io
 
 from cadence.plans import calculation as C
+from cadence.plans import reports, studies
 from cadence.sources.tables import Tables
 from tests import builders as B
 
@@ -15,6 +16,10 @@ def _plan(df) -> str:
     return out.getvalue()
 
 
+def _issue_scans(df) -> int:
+    return _plan(df).count("ReadSchema: struct<issue_key:string")
+
+
 def test_rules_are_broadcast_and_no_python_udf(spark, sf001):
     plan = _plan(C.qualifying_spans(spark, sf001))
     assert "BroadcastHashJoin" in plan
@@ -55,3 +60,7 @@ def test_one_issue_scan_however_many_texts(spark, tmp_path):
     assert sum("issue_key" in part for part in scans) == 1
     assert sorted(r.config_id for r in spans.where("issue_key = 'B-1'").collect()) == [3]
     assert spans.where("issue_key = 'A-2'").count() == 5  # its project and a text, but one pair a rule
+
+
+def test_predictions_learn_once(spark, sf0001):
+    assert _issue_scans(studies.predict_lead_time(spark, sf0001)) == 1
