@@ -143,8 +143,10 @@ def verify(history: DataFrame, rules: DataFrame, all_spans: DataFrame) -> DataFr
 
     What a snapshot should hold grows from day to day: its figures are running
     ones over the days of a rule, and its keys are those that first landed by
-    then. So no day's key list is built; listed keys look up their first day."""
-    landed = all_spans.select("art_id", "config_id", "issue_key", "days", fetch_day().alias("day"))
+    then. So no day's key list is built; listed keys look up their first day.
+    The spans are read for each of these, so they are worked out once and kept in
+    the shared checkpoint folder."""
+    landed = all_spans.select("art_id", "config_id", "issue_key", "days", fetch_day().alias("day")).checkpoint()
     first_days = landed.groupBy("config_id", "issue_key").agg(F.min("day").alias("day"))
     days = (landed.groupBy("config_id", "day").agg(
         F.min("art_id").alias("art"), F.min("days").alias("low"), F.max("days").alias("high"), F.sum("days").alias("days"),

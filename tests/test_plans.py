@@ -64,3 +64,7 @@ def test_one_issue_scan_however_many_texts(spark, tmp_path):
 
 def test_predictions_learn_once(spark, sf0001):
     assert _issue_scans(studies.predict_lead_time(spark, sf0001)) == 1
+
+
+def test_checking_history_works_spans_out_once(spark, sf0001):
+    assert _issue_scans(reports.verify_history(spark, sf0001)) == 0  # they come from the checkpoint
