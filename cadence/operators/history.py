@@ -44,10 +44,15 @@ def membership(history: DataFrame) -> DataFrame:
 
 def issue_first_seen(history: DataFrame) -> DataFrame:
     """Per rule and listed issue: first and last snapshot date listing it and
-    the number of snapshots that did."""
-    m = membership(_with_rule(history))
-    per_snapshot = m.select("config_id", "issue_key", "efficiency_id", "snapshot_date").distinct()
-    return per_snapshot.groupBy("config_id", "issue_key").agg(
+    the number of snapshots that did.
+
+    Repeats are dropped within each snapshot, before its keys become rows, so no
+    task holds a row for every snapshot and key, only one per rule and key."""
+    same = ["config_id", "efficiency_id", "snapshot_date"]
+    snapshots = _with_rule(history).where(F.col("issue_keys").isNotNull()).groupBy(*same).agg(
+        F.collect_set("issue_keys").alias("lists"))
+    keys = F.array_distinct(F.flatten(F.transform("lists", lambda keys: F.split(keys, r"\|", -1))))
+    return snapshots.select(*same, F.explode(keys).alias("issue_key")).groupBy("config_id", "issue_key").agg(
         F.min("snapshot_date").alias("first_seen"),
         F.max("snapshot_date").alias("last_seen"),
         F.count(F.lit(1)).alias("snapshots"))
