@@ -73,3 +73,7 @@ def test_checking_history_works_spans_out_once(spark, sf0001):
 def test_keys_of_a_snapshot_are_told_apart_before_they_become_rows(spark, sf0001):
     tree = _plan(reports.issue_first_seen(spark, sf0001)).split("\n\n")[0]
     assert "Aggregate" in tree.split("Generate")[1]
+
+
+def test_peaks_read_the_issues_once(spark, sf0001):
+    assert _issue_scans(studies.peak_work_in_progress(spark, sf0001)) == 0  # changes come from the checkpoint
