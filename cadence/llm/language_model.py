@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.columns import documents, stored, texts
+from cadence.llm.sums import summed
 
 CLASSES = 32  # the last one is for rare words
 #: Occurrences from which on a word has a class of its own choice.
@@ -30,8 +31,11 @@ HELD_WORDS = 1_000_000
 #: Most frequent words, by which the middles of the classes are found.
 FITTED_WORDS = 65_536
 #: Hashed features are about an eighth of the classed words, but no fewer
-#: than these, which also travel together when sums are added.
-FEATURES, BLOCK = 16_384, 1_024
+#: than these.
+FEATURES = 16_384
+#: Tokens that a training task reads for each number it sends, where there are
+#: so many: what is sent then grows with the texts, not with their files.
+TOKENS_PER_SUM = 4
 ROUNDS = 2
 COMPANY = 16  # most frequent words whose neighbourhood describes a word
 SEED = 6
@@ -246,17 +250,12 @@ class Model(NamedTuple):
         return x
 
 
-def _blocks(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(sums.keys(), pa.int32()), pa.array(
-        [x.astype(np.float32).tobytes() for x in sums.values()], pa.binary())], ["block", "sums"])
-
-
 def _gradient(coded: DataFrame, model) -> tuple[np.ndarray, np.ndarray]:
     """Per feature and class, how much more often the class comes than the
     model says; per feature, how often it is seen. Summed over all tasks."""
     size = len(model.value.weights) - 1
 
-    def run(batches):
+    def work(batches):
         sums = np.zeros((size, CLASSES + 1), np.float32)
         for part in _parts(batches, 100):
             rank, borders = _lists(part["ranks"])
@@ -271,24 +270,9 @@ def _gradient(coded: DataFrame, model) -> tuple[np.ndarray, np.ndarray]:
                 which = np.empty(len(f), np.int64)
                 which[place] = np.cumsum(new) - 1
                 sums[f[new]] += np.stack([np.bincount(which, m) for m in miss], 1)
-        yield _blocks({b: sums[b * BLOCK:(b + 1) * BLOCK] for b in range(size // BLOCK)})
+        return sums
 
-    def add(batches):
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for b, x in zip(batch["block"].to_pylist(), batch["sums"].to_pylist()):
-                total[b] = total.get(b, 0) + np.frombuffer(x, np.float32).astype(float)
-        yield _blocks(total)
-
-    kind = "block int, sums binary"
-    # Added in two steps, so that no task reads the sums of all others: with n
-    # tasks, either step adds about as many as the root of n.
-    rows = coded.select("ranks").mapInArrow(run, kind).withColumn("part", F.floor(F.sqrt(F.spark_partition_id())))
-    rows = rows.repartition("block", "part").mapInArrow(add, kind).repartition("block").mapInArrow(add, kind)
-    sums = np.zeros((size // BLOCK, BLOCK, CLASSES + 1))
-    for r in rows.collect():
-        sums[r.block] = np.frombuffer(r.sums, np.float32).reshape(BLOCK, -1)
-    sums = sums.reshape(size, -1)
+    sums = summed(coded.select("ranks"), work, (size, CLASSES + 1))
     return sums[:, :-1], sums[:, -1:]
 
 
@@ -304,6 +288,7 @@ def train(coded: DataFrame, counts: np.ndarray, rare: int) -> Model:
     weights[-1] = np.log((sizes + 1) / (sizes.sum() + CLASSES))
     model = Model(classes, within, 0.0, weights)
     share = np.exp(weights[-1])
+    coded = coded.coalesce(1 + int(sizes.sum() / (TOKENS_PER_SUM * size * (CLASSES + 1))))
     for _ in range(ROUNDS):
         sent = coded.sparkSession.sparkContext.broadcast(model)
         more, seen = _gradient(coded, sent)

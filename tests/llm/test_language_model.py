@@ -53,3 +53,19 @@ def test_odd_rows(spark):
     assert sorted(r.n_tokens for r in got) == [1, 1, 1, 3, 100_001]
     assert all(math.isfinite(r.score) and r.score <= 0 for r in got)
     assert L.score_texts(df.limit(0), "false").count() == 0
+
+
+def test_few_texts_in_many_files_send_few_sums(spark, monkeypatch):
+    parts, gradient = [], L._gradient
+
+    def counted(coded, model):
+        parts.append(coded.rdd.getNumPartitions())
+        return gradient(coded, model)
+
+    monkeypatch.setattr(L, "_gradient", counted)
+    coded = spark.createDataFrame([([0, 1, 0, 2],)] * 60, "ranks array<int>").repartition(30)
+    many = L.train(coded, L.np.array([120, 60]), 60)
+    assert parts == [1] * L.ROUNDS
+    monkeypatch.setattr(L, "TOKENS_PER_SUM", 1e-5)  # as if there were many more texts
+    spread = L.train(coded, L.np.array([120, 60]), 60)
+    assert parts[-1] > 10 and L.np.allclose(many.weights, spread.weights, atol=1e-4)
