@@ -20,10 +20,11 @@ def _pack(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
 
 def summed(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
     """The sum of what ``work`` makes of each partition of ``df``, an array of
-    this ``shape``. Every partition sends a whole array, however few its rows."""
+    this ``shape``. Every partition sends its whole array but for blocks of zeros."""
     def run(batches):
         sums = work(batches)
-        yield _pack({b: sums[b * BLOCK:(b + 1) * BLOCK] for b in range(-(-len(sums) // BLOCK))})
+        blocks = {b: sums[b * BLOCK:(b + 1) * BLOCK] for b in range(-(-len(sums) // BLOCK))}
+        yield _pack({b: x for b, x in blocks.items() if x.any()})
 
     def add(batches):
         total: dict[int, np.ndarray] = {}

@@ -69,3 +69,30 @@ def test_without_labels_nothing_is_toxic(spark):
     (row,) = toxicity.score_toxicity(docs, none).collect()
     assert row.predicted == 0 and not row.flagged
     assert toxicity.score_toxicity(docs.limit(0), none).collect() == []
+
+
+def test_tasks_learn_together(spark):
+    rows = [(t, y) for _, t, _, y in made_up(random.Random(6), 2000)]
+    net = toxicity.train_together(spark.createDataFrame(rows, "text string, toxic int").repartition(6))
+    _, texts, _, toxic = zip(*made_up(random.Random(7), 400))
+    assert np.mean((net.logits(toxicity.split_words(pa.array(texts))) > 0) == toxic) > 0.95
+
+
+def test_every_labelled_text_is_learned_from(spark, monkeypatch):
+    learned, start, fit_line = [], toxicity.new_network, toxicity._fit_line
+
+    def started(seen):
+        learned.extend(seen[-1])
+        return start(seen)
+
+    def fitted(x, toxic, texts):
+        learned.extend([(texts - toxic).sum(), toxic.sum()])
+        return fit_line(x, toxic, texts)
+
+    monkeypatch.setattr(toxicity, "new_network", started)
+    monkeypatch.setattr(toxicity, "_fit_line", fitted)
+    df = spark.range(25_000).selectExpr("id as doc_id", "concat('word ', id % 90) as text", "'xx' as lang")
+    longest = spark.createDataFrame([(25_000, "word " * 250_000, "xx")], df.schema)
+    toxicity.score_toxicity(df.union(longest), df.union(longest).selectExpr("doc_id", "int(doc_id % 9 = 0) as toxic"))
+    clean, toxic = learned[0] + learned[2], learned[1] + learned[3]
+    assert (clean, toxic) == (25_001 - 2778, 2778)
